@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablegraph.functions import parse_id, parse_number
 from tablegraph.operators import cleaning, graph, pagerank, profile, reports
 from tablegraph.operators.components import component_sizes, connected_components
+from tablegraph.operators.sketches import approx_distinct, heavy_hitters
 from tablegraph.plans.provider_schema import (
     ALL_COLUMNS,
     GROUP_PRACTICE,
@@ -23,6 +24,7 @@ from tablegraph.plans.provider_schema import (
     PHYSICIAN_CREDENTIALS,
 )
 from tablegraph.session import read_table, scratch_path, store_table
+from tablegraph.sources import files
 
 TOLERANCE = 0.001
 RESET = 0.15
@@ -347,3 +349,29 @@ GRAPH_SUMMARY_SCHEMA = (
     "graph string, vertices bigint, left_vertices bigint, right_vertices bigint, directed_edges bigint, "
     "self_loops bigint, isolated bigint, components bigint, largest_component bigint"
 )
+
+
+# ---------------------------------------------------------------- overviews at scale
+
+
+def column_distinct_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct texts of all 31 landed columns (HyperLogLog++, 1% error)."""
+    return approx_distinct(records(spark, data_dir), ALL_COLUMNS)
+
+
+def column_top_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values holding at least 0.5% of the landed rows, per column, with their counts."""
+    return heavy_hitters(records(spark, data_dir), ALL_COLUMNS, support=0.005)
+
+
+# ---------------------------------------------------------------- export
+
+
+def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows written as one comma-joined text file with a header line.
+
+    Returns the written lines read back: is_header, line.
+    """
+    path = scratch_path(spark, "clean_csv_export") + "/providers.csv"
+    files.export_csv(cleaned(spark, data_dir), path, KEPT_COLUMNS)
+    return files.read_lines_with_header_flag(spark, path)
