@@ -1 +1,228 @@
-"""Streaming jobs over directory lines as they land."""
+"""Structured Streaming jobs over directory lines landing as Parquet files.
+
+The source is a landing folder that receives Parquet files of lines (line_id,
+file_name, line_no, landed_at, line).  Every job validates the header from the
+lines already landed before its first batch, keeps its progress in a checkpoint
+folder, and so resumes after a stop without losing or repeating input.
+
+Set semantics come from Spark's own state store: ``dropDuplicates`` keeps each
+distinct row once however often and however late it arrives, and streaming
+aggregations in update mode hand each batch the keys whose totals changed.
+Those updates are merged into small versioned tables, one version per batch id,
+so a batch that is run again after a failure rewrites its own version instead of
+adding twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tablegraph.functions import csv_fields, parse_id
+from tablegraph.operators import profile
+from tablegraph.plans.provider_schema import ALL_COLUMNS, KEPT_COLUMNS, SOURCE_NAMES
+from tablegraph.plans.providers import TOP_VALUES, physician_rule
+from tablegraph.sources import csv_lines, files
+
+LINE_SCHEMA = "line_id bigint, file_name string, line_no int, landed_at timestamp, line string"
+LINE_FILES = "provider_lines*.parquet"
+
+
+def landed_lines(spark: SparkSession, landing_dir: str, pattern: str = LINE_FILES) -> DataFrame:
+    """The lines landed so far, as a batch table."""
+    return spark.read.schema(LINE_SCHEMA).option("pathGlobFilter", pattern).parquet(landing_dir)
+
+
+def line_stream(spark: SparkSession, landing_dir: str, pattern: str = LINE_FILES, files_per_batch: int | None = None) -> DataFrame:
+    """The landing folder as a stream of lines."""
+    reader = spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", pattern)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
+
+
+def header_of(spark: SparkSession, landing_dir: str, pattern: str = LINE_FILES) -> csv_lines.Header:
+    """Validate the directory header from the lines already landed."""
+    return csv_lines.read_header(landed_lines(spark, landing_dir, pattern), SOURCE_NAMES)
+
+
+def cleaned_rows(lines: DataFrame, header: csv_lines.Header) -> DataFrame:
+    """Each distinct cleaned physician row once, as lines arrive (state: seen rows)."""
+    rows = csv_lines.load(lines, header, ALL_COLUMNS, keep=())
+    return rows.where(physician_rule()).select(*KEPT_COLUMNS).dropDuplicates(list(KEPT_COLUMNS))
+
+
+def _start(df: DataFrame, checkpoint: str, trigger: dict | None, output_mode: str = "append", sink=None, path=None) -> StreamingQuery:
+    w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
+    w = w.trigger(**(trigger or {"availableNow": True}))
+    if sink is not None:
+        return w.foreachBatch(sink).start()
+    return w.format("parquet").option("path", path).start()
+
+
+class VersionedTable:
+    """A keyed table kept as one Parquet version per batch id.
+
+    ``upsert`` replaces the rows of the keys in an update and keeps the rest; it
+    is idempotent per batch id, which makes a foreachBatch sink exactly-once.
+    """
+
+    def __init__(self, path: str, keys: list[str]):
+        self.path = path.rstrip("/")
+        self.keys = keys
+
+    def _versions(self, spark: SparkSession) -> list[int]:
+        if not files.path_exists(spark, self.path):
+            return []
+        done = {p.split("/")[0] for p, _ in files.list_files(spark, self.path) if p.endswith("/_SUCCESS")}
+        return sorted(int(d.split("=")[1]) for d in done if d.startswith("batch="))
+
+    def latest(self, spark: SparkSession, before: int | None = None) -> str | None:
+        versions = [v for v in self._versions(spark) if before is None or v < before]
+        return f"{self.path}/batch={versions[-1]:012d}" if versions else None
+
+    def upsert(self, updates: DataFrame, batch_id: int) -> DataFrame:
+        spark = updates.sparkSession
+        prev = self.latest(spark, before=batch_id)
+        merged = updates
+        if prev is not None:
+            kept = spark.read.parquet(prev).join(updates.select(*self.keys), self.keys, "left_anti")
+            merged = kept.unionByName(updates)
+        out = f"{self.path}/batch={batch_id:012d}"
+        merged.write.mode("overwrite").parquet(out)
+        return spark.read.parquet(out)
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        last = self.latest(spark)
+        return spark.read.parquet(last) if last else spark.createDataFrame([], schema)
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def stream_clean(spark, landing_dir, out_dir, checkpoint, trigger=None, pattern=LINE_FILES, files_per_batch=None):
+    """Keep a cleaned physician table current: each distinct cleaned row stored once.
+
+    The Parquet sink commits each batch's files in its own log, so readers of
+    ``out_dir`` see every row exactly once, including after a restart.
+    """
+    header = header_of(spark, landing_dir, pattern)
+    rows = cleaned_rows(line_stream(spark, landing_dir, pattern, files_per_batch), header)
+    return _start(rows, checkpoint, trigger, path=out_dir)
+
+
+class _ProfileSink:
+    def __init__(self, out_dir: str, k: int):
+        self.counts = VersionedTable(f"{out_dir}/value_counts", ["column_name", "value"])
+        self.out_dir = out_dir
+        self.k = k
+
+    def __call__(self, new_rows: DataFrame, batch_id: int) -> None:
+        spark = new_rows.sparkSession
+        fresh = profile.value_counts(profile.to_cells(new_rows, KEPT_COLUMNS))
+        prev = self.counts.latest(spark, before=batch_id)
+        if prev is not None:
+            fresh = spark.read.parquet(prev).unionByName(fresh).groupBy("column_name", "value").agg(
+                F.sum("value_count").alias("value_count"))
+        out = f"{self.counts.path}/batch={batch_id:012d}"
+        fresh.write.mode("overwrite").parquet(out)
+        prof = profile.profile_counts(spark.read.parquet(out), self.k)
+        prof.write.mode("overwrite").parquet(f"{self.out_dir}/profile")
+        files.profile_json(prof).coalesce(1).write.mode("overwrite").text(f"{self.out_dir}/column_stats_json")
+
+
+def stream_profile(spark, landing_dir, out_dir, checkpoint, trigger=None, pattern=LINE_FILES, files_per_batch=None, k=TOP_VALUES):
+    """Keep the column profile of the distinct cleaned rows current.
+
+    Each batch brings only rows never seen before; their value counts are added
+    to the stored counts and the profile table and JSON file are rewritten.
+    """
+    header = header_of(spark, landing_dir, pattern)
+    rows = cleaned_rows(line_stream(spark, landing_dir, pattern, files_per_batch), header)
+    return _start(rows, checkpoint, trigger, sink=_ProfileSink(out_dir, k))
+
+
+class _UpsertSink:
+    def __init__(self, table: VersionedTable):
+        self.table = table
+
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        # The batch is computed once into a staging copy; the merge reads that copy.
+        staged = f"{self.table.path}_updates/batch={batch_id:012d}"
+        updates.write.mode("overwrite").parquet(staged)
+        self.table.upsert(updates.sparkSession.read.parquet(staged), batch_id)
+
+
+AUDIT_SCHEMA = (
+    "file_name string, lines bigint, header_lines bigint, ragged_lines bigint, data_lines bigint, "
+    "resent_lines bigint, first_landed timestamp, last_landed timestamp"
+)
+
+
+def stream_file_audit(spark, landing_dir, out_dir, checkpoint, trigger=None, pattern=LINE_FILES, files_per_batch=None):
+    """Keep per-file line counts by kind current; copies are counted by a dedup branch."""
+    header = header_of(spark, landing_dir, pattern)
+    lines = line_stream(spark, landing_dir, pattern, files_per_batch)
+    kind = (
+        F.when(F.col("line") == F.lit(header.text), F.lit("header"))
+        .when(F.size(csv_fields("line")) != header.width, F.lit("ragged"))
+        .otherwise(F.lit("data"))
+    )
+    every = lines.select("file_name", kind.alias("kind"), "landed_at", F.lit(1).alias("line_count"), F.lit(0).alias("first_copy"))
+    firsts = lines.dropDuplicates(["file_name", "line_no", "line"]).select(
+        "file_name", F.lit(None).cast("string").alias("kind"), F.lit(None).cast("timestamp").alias("landed_at"),
+        F.lit(0).alias("line_count"), F.lit(1).alias("first_copy"))
+
+    def of_kind(k):
+        return F.sum(F.when(F.col("kind") == k, F.col("line_count")).otherwise(0)).cast("bigint")
+
+    totals = every.unionByName(firsts).groupBy("file_name").agg(
+        F.sum("line_count").cast("bigint").alias("lines"),
+        of_kind("header").alias("header_lines"),
+        of_kind("ragged").alias("ragged_lines"),
+        of_kind("data").alias("data_lines"),
+        (F.sum("line_count") - F.sum("first_copy")).cast("bigint").alias("resent_lines"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"),
+    )
+    return _start(totals, checkpoint, trigger, "update", sink=_UpsertSink(VersionedTable(out_dir, ["file_name"])))
+
+
+DEDUP_SCHEMA = "line_id bigint, file_name string, line_no int, landed_at timestamp, line string"
+
+
+def stream_dedup(spark, landing_dir, out_dir, checkpoint, trigger=None, pattern=LINE_FILES, files_per_batch=None):
+    """Keep the first-landed copy of each (file_name, line_no, line), whatever the arrival order.
+
+    "First" is the smallest landed_at, NULL last, ties by smaller line_id; a copy
+    that arrives later but landed earlier replaces the kept one.
+    """
+    lines = line_stream(spark, landing_dir, pattern, files_per_batch)
+    first = lines.groupBy("file_name", "line_no", "line").agg(
+        F.min(F.struct(F.col("landed_at").isNull().alias("no_time"), "landed_at", "line_id")).alias("f"))
+    kept = first.select(F.col("f.line_id").alias("line_id"), "file_name", "line_no",
+                        F.col("f.landed_at").alias("landed_at"), "line")
+    table = VersionedTable(out_dir, ["file_name", "line_no", "line"])
+    return _start(kept, checkpoint, trigger, "update", sink=_UpsertSink(table))
+
+
+GROUP_SCHEMA = "group_id bigint, providers bigint, rows bigint"
+
+
+def stream_group_members(spark, landing_dir, out_dir, checkpoint, trigger=None, pattern=LINE_FILES, files_per_batch=None):
+    """Keep, per group id, the distinct provider ids and distinct cleaned rows linked to it."""
+    header = header_of(spark, landing_dir, pattern)
+    rows = cleaned_rows(line_stream(spark, landing_dir, pattern, files_per_batch), header)
+    linked = rows.select(parse_id("group_pac_id").alias("group_id"), parse_id("npi").alias("npi_id")).where(
+        F.col("group_id").isNotNull() & F.col("npi_id").isNotNull())
+    per_row = linked.select("group_id", F.lit(0).alias("p"), F.lit(1).alias("r"))
+    per_provider = linked.dropDuplicates(["group_id", "npi_id"]).select("group_id", F.lit(1).alias("p"), F.lit(0).alias("r"))
+    totals = per_row.unionByName(per_provider).groupBy("group_id").agg(
+        F.sum("p").cast("bigint").alias("providers"), F.sum("r").cast("bigint").alias("rows"))
+    return _start(totals, checkpoint, trigger, "update", sink=_UpsertSink(VersionedTable(out_dir, ["group_id"])))
+
+
+def read_versioned(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
+    """The current version of a table kept by an upserting job."""
+    return VersionedTable(out_dir, keys).read(spark, schema)
