@@ -23,12 +23,27 @@ from tablegraph.operators.graph import Graph, edge_weights
 from tablegraph.session import cut_lineage, scratch_path
 
 
-def salted_edges(g: Graph, edges_per_task: int = 1_000_000, max_salt: int = 512, partitions: int | None = None):
-    """(edges, vertex salts): weighted edges partitioned on (src, salt) and salts per vertex."""
+def salted_edges(
+    g: Graph,
+    edges_per_task: int = 1_000_000,
+    max_salt: int = 512,
+    partitions: int | None = None,
+    edges_per_bucket: int = 4_000_000,
+):
+    """(edges, vertex salts): weighted edges bucketed on (src, salt) and salts per vertex.
+
+    The bucket count follows the number of distinct edges (about ``edges_per_bucket``
+    per bucket, at most the shuffle partition count), so small graphs run in few
+    tasks and large ones spread over the cluster.
+    """
     spark = g.edges.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     w = edge_weights(g.edges)
-    out = w.groupBy("src").agg(F.sum("m").alias("deg"), F.count(F.lit(1)).alias("fanout"))
+    out = cut_lineage(w.groupBy("src").agg(F.sum("m").alias("deg"), F.count(F.lit(1)).alias("fanout")), "page_rank_degrees")
+    if partitions is None:
+        total = out.agg(F.sum("fanout")).first()[0] or 0
+        limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(1, min(limit, -(-total // edges_per_bucket)))
+    n = partitions
     out = out.withColumn(
         "salts",
         F.least(F.lit(max_salt), F.greatest(F.lit(1), F.ceil(F.col("fanout") / F.lit(edges_per_task)))).cast("int"),
@@ -80,26 +95,44 @@ def _path_exists(spark, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def propagate(first: DataFrame, edges: DataFrame, tol: float, reset: float, max_rounds: int) -> DataFrame:
+def propagate(
+    first: DataFrame, edges: DataFrame, tol: float, reset: float, max_rounds: int, rounds_per_job: int = 4
+) -> DataFrame:
     """Run the delta recurrence from ``first`` (id, salts, delta); return id, page_rank.
 
-    Each round's deltas are written once to the shared checkpoint folder,
-    partitioned by whether they still exceed the tolerance.  The next round reads
-    only the ``active=true`` part, and its absence ends the loop, so a round costs
-    one job and lineage never grows.  The ranks are the sums over all rounds.
+    Deltas are written to the shared checkpoint folder, partitioned by round and
+    by whether they still exceed the tolerance.  Each job reads the active part of
+    the last written round and computes the next ``rounds_per_job`` rounds as one
+    plan (the shuffle of each intermediate round is reused, not recomputed), so
+    lineage stays short and per-job overhead is paid once per several rounds.
+    The loop ends when the last round has no active part; the ranks are the sums
+    over all rounds.
     """
     spark = first.sparkSession
     base = scratch_path(spark, "page_rank")
     flag = (F.col("delta") > tol).alias("active")
-    current = first
-    for r in range(max_rounds + 1):
-        out = f"{base}/round={r}"
-        current.select("id", "salts", "delta", flag).write.partitionBy("active").parquet(out)
-        if not _path_exists(spark, f"{out}/active=true"):
-            deltas = spark.read.parquet(base)
-            return deltas.groupBy("id").agg(F.sum("delta").alias("page_rank"))
-        current = _step(spark.read.parquet(f"{out}/active=true"), edges, tol, reset)
-    raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")
+
+    def write(frames: list[tuple[int, DataFrame]]) -> None:
+        parts = [f.select("id", "salts", "delta", F.lit(r).alias("round"), flag) for r, f in frames]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        union.write.mode("append").partitionBy("round", "active").parquet(base)
+
+    write([(0, first)])
+    last = 0
+    while _path_exists(spark, f"{base}/round={last}/active=true"):
+        if last >= max_rounds:
+            raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")
+        current = spark.read.parquet(f"{base}/round={last}/active=true")
+        frames = []
+        for j in range(1, rounds_per_job + 1):
+            current = _step(current, edges, tol, reset)
+            frames.append((last + j, current))
+        write(frames)
+        last += rounds_per_job
+    deltas = spark.read.parquet(base)
+    return deltas.groupBy("id").agg(F.sum("delta").alias("page_rank"))
 
 
 def page_rank(

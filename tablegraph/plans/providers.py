@@ -23,7 +23,7 @@ from tablegraph.plans.provider_schema import (
     NON_PHYSICIAN_SPECIALTY_WORDS,
     PHYSICIAN_CREDENTIALS,
 )
-from tablegraph.session import read_table, scratch_path, store_table
+from tablegraph.session import cut_lineage, read_table, scratch_path, store_table
 from tablegraph.sources import files
 
 TOLERANCE = 0.001
@@ -58,7 +58,8 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_of(spark: SparkSession, data_dir: str, spec) -> graph.Graph:
-    return graph.bipartite_graph(cleaned(spark, data_dir), spec)
+    """The graph of the cleaned rows, which are stored once and read by both sides."""
+    return graph.bipartite_graph(cut_lineage(cleaned(spark, data_dir), "cleaned_rows"), spec)
 
 
 def rounded_ranks(ranks: DataFrame) -> DataFrame:
@@ -321,7 +322,7 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Each figure is a single aggregate, so the figures are fetched as scalars and
     assembled into a two-row table.
     """
-    rows = cleaned(spark, data_dir)
+    rows = cut_lineage(cleaned(spark, data_dir), "cleaned_rows")
     lines = []
     for name, spec in (("group_practice", GROUP_PRACTICE), ("hospital", HOSPITAL)):
         g = graph.bipartite_graph(rows, spec)
