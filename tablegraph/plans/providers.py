@@ -17,6 +17,7 @@ from tablegraph.operators.components import component_sizes, connected_component
 from tablegraph.operators.sketches import approx_distinct, heavy_hitters
 from tablegraph.plans.provider_schema import (
     ALL_COLUMNS,
+    MODES,
     GROUP_PRACTICE,
     HOSPITAL,
     KEPT_COLUMNS,
@@ -155,9 +156,16 @@ def column_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
         "column_name", "position", "value", "value_count")
 
 
-def provider_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile of the 24 kept columns of the cleaned rows."""
-    return profile.profile_counts(_kept_counts(spark, data_dir), TOP_VALUES)
+def provider_column_profile(spark: SparkSession, data_dir: str, json_path: str | None = None) -> DataFrame:
+    """Profile of the 24 kept columns of the cleaned rows, also written as one JSON object.
+
+    Returns the stored profile table; the JSON file (keyed by column name) goes to
+    ``json_path`` or a fresh path below the checkpoint folder.
+    """
+    base = scratch_path(spark, "provider_column_profile")
+    prof = store_table(profile.profile_counts(_kept_counts(spark, data_dir), TOP_VALUES), f"{base}/table")
+    files.write_single_text(files.profile_json(prof), json_path or f"{base}/column_stats.json")
+    return prof
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,17 +264,27 @@ def top_ranked_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_ranked(group_practice_page_rank(spark, data_dir), TOP_VERTICES)
 
 
-def _page_rank_report(spark, data_dir, spec) -> DataFrame:
-    g, ranks = _ranks(spark, data_dir, spec)
-    return reports.page_rank_report(rounded_ranks(ranks), g.vertices, TOP_VERTICES)
+def page_rank_report_for_mode(spark: SparkSession, data_dir: str, mode: str, json_path: str | None = None) -> DataFrame:
+    """PageRank report of the graph of a mode ('PAC_ID' or 'CCN_1'), also written as JSON.
+
+    The mode is checked before any work.  The JSON object is keyed by vertex id in
+    rank order ({} for an empty graph); the stored report rows are returned.
+    """
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {sorted(MODES)}, not {mode!r}")
+    g, ranks = _ranks(spark, data_dir, MODES[mode])
+    base = scratch_path(spark, "page_rank_report")
+    rows = store_table(reports.page_rank_report(rounded_ranks(ranks), g.vertices, TOP_VERTICES), f"{base}/table")
+    files.write_single_text(files.page_rank_json(rows), json_path or f"{base}/page_rank.json")
+    return rows
 
 
 def group_practice_page_rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _page_rank_report(spark, data_dir, GROUP_PRACTICE)
+    return page_rank_report_for_mode(spark, data_dir, "PAC_ID")
 
 
 def hospital_page_rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _page_rank_report(spark, data_dir, HOSPITAL)
+    return page_rank_report_for_mode(spark, data_dir, "CCN_1")
 
 
 def _components(spark, data_dir, spec) -> tuple[graph.Graph, DataFrame]:
@@ -303,17 +321,28 @@ def component_profiles_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.all_component_profiles(labels, g.vertices, TOP_VALUES)
 
 
-def _component_report(spark, data_dir, spec) -> DataFrame:
-    g, labels = _components(spark, data_dir, spec)
-    return reports.component_report(labels, g.vertices, TOP_COMPONENTS, TOP_VALUES)
+def component_report_for_mode(spark: SparkSession, data_dir: str, mode: str, json_path: str | None = None) -> DataFrame:
+    """Component report of the graph of a mode, also written as a JSON array.
+
+    The array holds one object per component, then a clusters_by_size object.
+    """
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {sorted(MODES)}, not {mode!r}")
+    g, labels = _components(spark, data_dir, MODES[mode])
+    labels = cut_lineage(labels, "component_labels")
+    base = scratch_path(spark, "component_report")
+    rows = store_table(reports.component_report(labels, g.vertices, TOP_COMPONENTS, TOP_VALUES), f"{base}/table")
+    top = reports.top_components(labels, TOP_COMPONENTS)
+    files.write_single_text(files.components_json(rows, top), json_path or f"{base}/connected_components.json")
+    return rows
 
 
 def group_practice_component_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _component_report(spark, data_dir, GROUP_PRACTICE)
+    return component_report_for_mode(spark, data_dir, "PAC_ID")
 
 
 def hospital_component_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _component_report(spark, data_dir, HOSPITAL)
+    return component_report_for_mode(spark, data_dir, "CCN_1")
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
