@@ -74,9 +74,14 @@ def write_single_text(lines: DataFrame, path: str, header: str | None = None) ->
 
 
 def read_lines_with_header_flag(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a single text file with is_header true for its first line only."""
+    """Lines of a single text file with is_header true for its first line only.
+
+    The first line is the first row of the split that starts at byte 0; the low
+    33 bits of ``monotonically_increasing_id`` number rows within a split.
+    """
     df = spark.read.text(path)
-    return df.select((F.monotonically_increasing_id() == 0).alias("is_header"), F.col("value").alias("line"))
+    first_in_split = (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))) == 0
+    return df.select((first_in_split & (F.input_file_block_start() == 0)).alias("is_header"), F.col("value").alias("line"))
 
 
 def export_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
