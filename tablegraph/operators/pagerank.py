@@ -28,7 +28,7 @@ def salted_edges(
     edges_per_task: int = 1_000_000,
     max_salt: int = 512,
     partitions: int | None = None,
-    edges_per_bucket: int = 4_000_000,
+    edges_per_bucket: int = 250_000,
 ):
     """(edges, vertex salts): weighted edges bucketed on (src, salt) and salts per vertex.
 
