@@ -13,7 +13,7 @@ def plan_text(df) -> str:
 
 
 def test_profile_plan_is_jvm_only_with_partial_top_k(spark):
-    df = providers.provider_column_profile(spark, data_dir("sf0.001"))
+    df = providers.raw_column_profile(spark, data_dir("sf0.001"))
     text = plan_text(df)
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in text
