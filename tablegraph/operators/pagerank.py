@@ -28,7 +28,7 @@ def salted_edges(
     edges_per_task: int = 1_000_000,
     max_salt: int = 512,
     partitions: int | None = None,
-    edges_per_bucket: int = 250_000,
+    edges_per_bucket: int = 1_000_000,
 ):
     """(edges, vertex salts): weighted edges bucketed on (src, salt) and salts per vertex.
 
@@ -37,7 +37,7 @@ def salted_edges(
     tasks and large ones spread over the cluster.
     """
     spark = g.edges.sparkSession
-    w = edge_weights(g.edges)
+    w = cut_lineage(edge_weights(g.edges), "page_rank_weights")
     out = cut_lineage(w.groupBy("src").agg(F.sum("m").alias("deg"), F.count(F.lit(1)).alias("fanout")), "page_rank_degrees")
     if partitions is None:
         total = out.agg(F.sum("fanout")).first()[0] or 0
