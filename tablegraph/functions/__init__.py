@@ -9,6 +9,7 @@ from tablegraph.functions.expressions import (
     quote_count,
     release_month,
     text_cell,
+    unquote,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "quote_count",
     "release_month",
     "text_cell",
+    "unquote",
 ]

@@ -68,6 +68,17 @@ def csv_fields(line: Column | str) -> Column:
     ).otherwise(fields)
 
 
+def unquote(c: Column | str) -> Column:
+    """A field without its outer quotes, each doubled inner quote folded to one.
+
+    Fields not wrapped in quotes are returned unchanged.
+    """
+    c = _col(c)
+    wrapped = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
+    inner = F.substring(c, 2, F.greatest(F.length(c) - 2, F.lit(0)))
+    return F.when(wrapped, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(c)
+
+
 def join_fields(*cols: Column | str) -> Column:
     """Cells joined by commas, with no quoting or escaping."""
     return F.concat_ws(",", *[_col(c) for c in cols])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegraph.functions import parse_number
+from tablegraph.functions import map_put, parse_number
 from tablegraph.operators.components import component_sizes
 from tablegraph.operators.profile import profile_cells
 
@@ -55,10 +55,7 @@ def top_component_members(labels: DataFrame, k: int = 5) -> DataFrame:
 def member_cells(members: DataFrame, vertices: DataFrame, keys: list[str]) -> DataFrame:
     """Cells of member property maps plus vertex_id, the member id as text."""
     with_props = members.join(vertices.select("id", "properties"), "id")
-    entries = F.map_concat(
-        F.map_filter("properties", lambda key, _: key != F.lit("vertex_id")),
-        F.create_map(F.lit("vertex_id"), F.col("id").cast("string")),
-    )
+    entries = map_put(F.col("properties"), "vertex_id", F.col("id").cast("string"))
     return with_props.select(*keys, F.explode(entries).alias("column_name", "value"))
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegraph.functions import csv_fields
+from tablegraph.functions import csv_fields, unquote
 
 
 @dataclass(frozen=True)
@@ -79,17 +79,21 @@ def ragged_lines(lines: DataFrame, header: Header) -> DataFrame:
     )
 
 
-def load(lines: DataFrame, header: Header, columns: Sequence[str], keep: Sequence[str] = ("line_id",)) -> DataFrame:
+def load(
+    lines: DataFrame, header: Header, columns: Sequence[str], keep: Sequence[str] = ("line_id",), unquote_fields: bool = False
+) -> DataFrame:
     """Parse lines into named string columns, dropping header and ragged lines.
 
     ``columns`` names the fields in header order.  Columns of ``keep`` from the line
-    table come first.  No output cell is NULL.
+    table come first.  No output cell is NULL.  Fields keep their quotes unless
+    ``unquote_fields`` is set.
     """
     if len(columns) != header.width:
         raise ValueError("need one column name per header field")
     parsed = drop_header_rows(lines, header).select(*keep, csv_fields("line").alias("_fields"))
     parsed = parsed.where(F.size("_fields") == header.width)
-    return parsed.select(*keep, *[F.get("_fields", i).alias(name) for i, name in enumerate(columns)])
+    cell = (lambda i: unquote(F.get("_fields", i))) if unquote_fields else (lambda i: F.get("_fields", i))
+    return parsed.select(*keep, *[cell(i).alias(name) for i, name in enumerate(columns)])
 
 
 def file_audit(lines: DataFrame, header: Header) -> DataFrame:

@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tablegraph.functions import csv_fields, join_fields, parse_id, parse_number, text_cell
+from tablegraph.functions import csv_fields, join_fields, map_put, parse_id, parse_number, text_cell, unquote
 
 
 def _one(spark, expr, values, schema="v string"):
@@ -84,3 +84,14 @@ def test_text_cell_timestamps_and_numbers(spark):
     rows = df.select(*[text_cell(c, types[c]).alias(c) for c in df.columns]).collect()
     assert rows[0] == ("2025-01-02 03:04:05", "7", "1.5")
     assert rows[1] == ("2025-01-02 03:04:05.020000", "", "")
+
+
+def test_unquote(spark):
+    values = ['"a, b"', '"p ""q"" r"', '""', "plain", '"', 'x"y"']
+    assert _one(spark, unquote("v"), values) == ["a, b", 'p "q" r', "", "plain", '"', 'x"y"']
+
+
+def test_map_put(spark):
+    df = spark.createDataFrame([({"a": "1", "b": "2"},)], "m map<string,string>")
+    got = df.select(map_put(F.col("m"), "b", F.lit("9")).alias("m")).first()["m"]
+    assert got == {"a": "1", "b": "9"}

@@ -124,3 +124,31 @@ def test_component_report_counts_vertices(cleaned):
     # Properties are counted only on the side that has them.
     assert first["city"].top_counts == [2]
     assert sum(first["label"].top_counts) == 4
+
+
+def test_misspelt_graph_column_fails_at_once(cleaned):
+    from dataclasses import replace
+
+    bad = replace(GROUP_PRACTICE, right_properties=("organisation_legal_name",))
+    with pytest.raises(ValueError, match="organisation_legal_name"):
+        graph.bipartite_graph(cleaned, bad)
+
+
+def test_empty_graph_reports(spark, cleaned):
+    from tablegraph.sources import files
+
+    empty = cleaned.limit(0)
+    g = graph.bipartite_graph(empty, GROUP_PRACTICE)
+    report = reports.page_rank_report(pagerank.page_rank(g), g.vertices, 5)
+    assert report.count() == 0
+    assert files.page_rank_json(report).first()["value"] == "{}"
+    labels = connected_components(g)
+    doc = files.components_json(reports.component_report(labels, g.vertices), reports.top_components(labels))
+    assert doc.first()["value"] == '[{"clusters_by_size":{}}]'
+
+
+def test_unquoted_load(lines):
+    header = csv_lines.read_header(lines, SOURCE_NAMES)
+    rows = csv_lines.load(lines, header, ALL_COLUMNS, keep=(), unquote_fields=True)
+    names = {r.organization_legal_name for r in rows.collect()}
+    assert "ALPHA, INC" in names and '"ALPHA, INC"' not in names
