@@ -3,10 +3,10 @@
 import pytest
 
 from compare import data_dir, diff, duckdb_rows
-from tablegraph.plans import directory_lines, providers, registry, streams
+from tablegraph.plans import directory_lines, other_tables, providers, registry, streams
 from tablegraph.plans.reference_sql import available, reference_sql
 
-MODULES = (providers, directory_lines, registry, streams)
+MODULES = (providers, directory_lines, registry, streams, other_tables)
 
 
 def job(name):
