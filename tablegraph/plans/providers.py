@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablegraph.functions import parse_id, parse_number
 from tablegraph.operators import cleaning, graph, pagerank, profile, reports
-from tablegraph.operators.components import component_sizes, connected_components
+from tablegraph.operators import components as comps
 from tablegraph.operators.sketches import approx_distinct, heavy_hitters
 from tablegraph.plans.provider_schema import (
     ALL_COLUMNS,
@@ -289,7 +289,7 @@ def hospital_page_rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _components(spark, data_dir, spec) -> tuple[graph.Graph, DataFrame]:
     g = graph_of(spark, data_dir, spec)
-    return g, connected_components(g)
+    return g, comps.connected_components(g)
 
 
 def group_practice_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,8 +300,8 @@ def hospital_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return _components(spark, data_dir, HOSPITAL)[1]
 
 
-def component_sizes_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return component_sizes(group_practice_components(spark, data_dir))
+def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comps.component_sizes(group_practice_components(spark, data_dir))
 
 
 def top_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,8 +355,8 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = []
     for name, spec in (("group_practice", GROUP_PRACTICE), ("hospital", HOSPITAL)):
         g = graph.bipartite_graph(rows, spec)
-        labels = connected_components(g)
-        sizes = component_sizes(labels).agg(
+        labels = comps.connected_components(g)
+        sizes = comps.component_sizes(labels).agg(
             F.count(F.lit(1)).alias("components"),
             F.coalesce(F.max("cluster_size"), F.lit(0)).cast("bigint").alias("largest_component")).first()
         edge_totals = g.edges.agg(

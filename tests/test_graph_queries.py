@@ -70,7 +70,7 @@ def test_graph_summary(spark, folder, brute):
 def test_component_size_queries(spark, folder, brute):
     _, _, labels, _ = brute["group_practice"]
     sizes = Counter(labels.values())
-    got = {r.cluster_id: r.cluster_size for r in providers.component_sizes_query(spark, folder).collect()}
+    got = {r.cluster_id: r.cluster_size for r in providers.component_sizes(spark, folder).collect()}
     assert got == dict(sizes)
     ranked = sorted(sizes.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
     top = [(r.position, r.cluster_id, r.cluster_size) for r in providers.top_components(spark, folder).collect()]
