@@ -217,9 +217,20 @@ def vertex_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_practice_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vertex of the group-practice graph: edges leaving it and distinct neighbours."""
     return graph.degrees(graph_of(spark, data_dir, GROUP_PRACTICE))
 
 
+def hospital_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vertex of the hospital graph: edges leaving it and distinct neighbours."""
+    return graph.degrees(graph_of(spark, data_dir, HOSPITAL))
+
+
+def hospital_vertex_property_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospital-graph vertex ids whose rows disagree on their property map."""
+    return graph.vertex_property_conflicts(cleaned(spark, data_dir), HOSPITAL)
+
+
 def group_member_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group id: distinct reported member counts, their numeric maximum, linked providers."""
     rows = cleaned(spark, data_dir).select(
