@@ -1,6 +1,6 @@
 """Command line: run the whole analysis over a folder of directory tables.
 
-    spark-submit -m tablegraph --data <folder with provider_lines.parquet> --mode PAC_ID --out <new folder>
+    spark-submit tablegraph/__main__.py --data <folder with provider_lines.parquet> --mode PAC_ID --out <new folder>
     python -m tablegraph --data ... --mode CCN_1 --out ...
 """
 
