@@ -45,7 +45,9 @@ def analyze(
     """Run the whole analysis in mode 'PAC_ID' or 'CCN_1' and publish it to ``output_dir``.
 
     ``on_stage`` is called with the name of each output once it is staged, for
-    progress reporting.  Returns the published path of each output.
+    progress reporting.  Returns the published path of each output.  The output
+    folder must not exist yet and must be on the same file system as the
+    checkpoint folder, where the run is staged and then moved in one rename.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {sorted(MODES)}, not {mode!r}")
