@@ -8,7 +8,6 @@ one candidate per id has been chosen; the map is built only at the end.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from tablegraph.functions import parse_number
-from tablegraph.operators import graph
 from tablegraph.plans import providers
 from tablegraph.plans.provider_schema import GROUP_PRACTICE, HOSPITAL
 
