@@ -95,3 +95,18 @@ def test_map_put(spark):
     df = spark.createDataFrame([({"a": "1", "b": "2"},)], "m map<string,string>")
     got = df.select(map_put(F.col("m"), "b", F.lit("9")).alias("m")).first()["m"]
     assert got == {"a": "1", "b": "9"}
+
+
+def test_text_cell_renders_utc_whatever_the_session_zone(spark):
+    import datetime
+
+    from pyspark.sql import types as T
+
+    df = spark.createDataFrame([(datetime.datetime(2025, 6, 1, 12, 0, 0, tzinfo=datetime.timezone.utc),)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = df.select(text_cell("t", T.TimestampType())).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == "2025-06-01 12:00:00"
