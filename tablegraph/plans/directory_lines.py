@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablegraph.functions import release_month
@@ -68,3 +68,51 @@ def profile_by_release_month(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = rows.where(F.col("release_month").isNotNull() & physician_rule()).select(
         "release_month", *KEPT_COLUMNS).distinct()
     return profile.profile(monthly, TOP_VALUES, KEPT_COLUMNS, by=["release_month"])
+
+
+CHANGE_ATTRIBUTES = (("group_pac_id", "groups"), ("line1_street", "addresses"), ("ccn_1", "hospitals"))
+
+
+def provider_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Physicians whose group practices, street addresses or first hospitals changed between releases.
+
+    Releases are the months of the directory file names.  Each cleaned physician
+    present in a release and in the release before it gets one row per such pair
+    of releases in which anything changed: how many of each attribute's values
+    were added and removed.  Sets are compared with anti-joins, so no provider's
+    rows are ever gathered into one list.
+    """
+    raw = lines(spark, data_dir)
+    rows = (
+        loaded(raw, keep=("file_name",))
+        .withColumn("release_month", release_month("file_name"))
+        .where(F.col("release_month").isNotNull() & physician_rule())
+        .select("release_month", "npi", *[a for a, _ in CHANGE_ATTRIBUTES])
+    )
+    # One row per release; a window over this handful of rows finds each previous release.
+    months = rows.select("release_month").distinct()
+    order = Window.orderBy("release_month")
+    pairs = months.select(F.lag("release_month").over(order).alias("previous_month"), "release_month").where(
+        F.col("previous_month").isNotNull())
+    both = (
+        rows.select("release_month", "npi").distinct()
+        .join(pairs, "release_month")
+        .join(rows.select(F.col("release_month").alias("previous_month"), "npi").distinct(), ["previous_month", "npi"])
+    )
+    out = both
+    for attr, label in CHANGE_ATTRIBUTES:
+        values = rows.select("release_month", "npi", attr).distinct()
+        now = values.join(both, ["release_month", "npi"])
+        before = values.withColumnRenamed("release_month", "previous_month").join(both, ["previous_month", "npi"])
+        added = now.join(before, ["release_month", "previous_month", "npi", attr], "left_anti").groupBy(
+            "release_month", "previous_month", "npi").agg(F.count(F.lit(1)).alias(f"{label}_added"))
+        removed = before.join(now, ["release_month", "previous_month", "npi", attr], "left_anti").groupBy(
+            "release_month", "previous_month", "npi").agg(F.count(F.lit(1)).alias(f"{label}_removed"))
+        out = out.join(added, ["release_month", "previous_month", "npi"], "left").join(
+            removed, ["release_month", "previous_month", "npi"], "left")
+    counts = [f"{label}_{kind}" for _, label in CHANGE_ATTRIBUTES for kind in ("added", "removed")]
+    out = out.select("release_month", "previous_month", "npi", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+    changed = F.lit(False)
+    for c in counts:
+        changed = changed | (F.col(c) > 0)
+    return out.where(changed)
