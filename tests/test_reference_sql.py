@@ -28,8 +28,18 @@ def test_matches_reference_sql(spark, name, sf):
     assert not problems, problems
 
 
-@pytest.mark.parametrize("name", ["provider_column_profile", "distinct_rows", "csv_file_audit", "provider_lines_clean",
-                                  "hospital_name_mismatch", "vertex_property_conflicts"])
+ODD_CHECKS = [
+    "provider_column_profile", "distinct_rows", "csv_file_audit", "provider_lines_clean", "hospital_name_mismatch",
+    "vertex_property_conflicts", "physician_filter", "physician_rule_breakdown", "duplicate_row_report",
+    "provider_clean", "parse_id_column", "parse_numeric_column", "column_value_counts", "column_distinct_count",
+    "column_numeric_mean", "column_top_values", "raw_column_profile", "profile_by_state", "profile_by_group_practice",
+    "group_practice_edges", "hospital_edges", "vertex_id_collisions", "group_member_count_check",
+    "hospital_affiliation_unknown_ccn", "csv_scan", "csv_drop_header_rows", "csv_ragged_line_quarantine",
+    "provider_lines_load", "hospital_registry_profile", "orders_column_profile", "hospital_vertex_property_conflicts",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CHECKS)
 def test_odd_rows_match_reference_sql(spark, data_root, name):
     folder = f"{data_root}/odd"
     cols, expected = duckdb_rows(reference_sql(name), folder)
