@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegraph.llm import exact_duplicates, sequence_packing, token_files, url_trust
+from tablegraph.llm import exact_duplicates, near_duplicates, secret_scan, sequence_packing, token_files, toxicity, url_trust
+from tablegraph.llm import nearest_vectors as vector_search
 from tablegraph.llm.tokenization import vocabulary_file
 from tablegraph.llm.url_trust import Rule
 from tablegraph.llm.workers import corpus_table
@@ -45,3 +46,40 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = index.add(corpus_table(spark, data_dir, "documents"))
     index.close()
     return rows.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return vector_search.nearest(corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the documents hold credentials, with counts by kind and a digest of the main kinds."""
+
+    def joined(spans: F.Column) -> F.Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    found = secret_scan.find_secrets(corpus_table(spark, data_dir, "documents"))
+    main = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(joined(main), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def held_out(doc_id: F.Column) -> F.Column:
+    """True for the fifth of the documents whose labels no model sees."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic."""
+    docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    seen = ~held_out(F.col("doc_id"))
+    model = toxicity.train(docs.where(seen), labels.where(seen))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates."""
+    return near_duplicates.near_duplicates(corpus_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
