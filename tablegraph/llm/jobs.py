@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegraph.llm import exact_duplicates, near_duplicates, secret_scan, sequence_packing, token_files, toxicity, url_trust
+from tablegraph.llm import exact_duplicates, near_duplicates, repeated_passages, secret_scan, sequence_packing, source_mixing, token_files, toxicity, url_trust
 from tablegraph.llm import nearest_vectors as vector_search
 from tablegraph.llm.tokenization import vocabulary_file
 from tablegraph.llm.url_trust import Rule
@@ -21,6 +21,16 @@ URL_RULES = [
     Rule("block", "com", "/de/"),
 ]
 
+#: Shares of the corpus's tokens; what a dimension doesn't name shares the rest.
+MIXING_TARGETS = {
+    "source": {"src0": 0.2},
+    "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.14},
+    "mix_topic": {f"topic{k}": 1 / source_mixing.TOPICS for k in range(source_mixing.TOPICS)},
+}
+
+#: Share of all tokens that the mixed corpus keeps.
+MIXING_SHARE = 0.5
+
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
@@ -83,3 +93,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return near_duplicates.near_duplicates(corpus_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def passages_seen_elsewhere(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that stand in more than one place."""
+    return repeated_passages.repeated_passages(corpus_table(spark, data_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance to be drawn for the target mix, and whether it is."""
+    mixed = source_mixing.mix(corpus_table(spark, data_dir, "documents"), MIXING_TARGETS, MIXING_SHARE)
+    return mixed.select("doc_id", "source", "lang", F.col("mix_topic").alias("topic"), F.col("mix_tokens").alias("tokens"),
+                        F.col("mix_probability").alias("probability"), F.col("mix_drawn").alias("drawn"))
