@@ -31,7 +31,7 @@ CHANCE = 12
 #: The least share of toxic texts among those that have a chosen bin.
 PURITY = 0.7
 
-#: At most about so many toxic and unlabelled texts train the weights.
+#: At most about so many toxic examples are learned from, and so many unlabelled texts train the weights.
 TOXIC_SAMPLE, UNLABELLED_SAMPLE = 20_000, 60_000
 
 LOWER = np.arange(256, dtype=np.uint64)
@@ -127,25 +127,29 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], features: int, pr
     return w[:-1], float(w[-1])
 
 
+def sample(rows: DataFrame, most: int) -> DataFrame:
+    """All rows, or about ``most`` of them, always the same, chosen by a hash of ``id``."""
+    share = min(1.0, most / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < round(share * 1_000_000))
+
+
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> Model:
     """Learn from documents whose label is 1 and from all documents as unlabelled text.
 
     Labels of 0 serve only to estimate the prior.  Without any toxic example every text scores 0.
     """
     counts = labels.agg(F.count(label_column).alias("n"), F.coalesce(F.sum((F.col(label_column) == 1).cast("long")), F.lit(0)).alias("toxic")).first()
-    confirmed = labels.where(F.col(label_column) == 1).select(F.col(id_column).alias("_id")).distinct()
-    toxic = cut_lineage(docs.join(confirmed, docs[id_column] == F.col("_id")).select(docs[text_column].alias("text"), docs[id_column].alias("id")), "toxic_texts")
+    # The ids of the examples are few by this bound, so they go to the documents and no text is shuffled.
+    known = sample(labels.where(F.col(label_column) == 1).select(F.col(id_column).alias("id")).distinct(), TOXIC_SAMPLE)
+    confirmed = F.broadcast(known.withColumnRenamed("id", "_id"))
+    toxic = cut_lineage(docs.join(confirmed, docs[id_column] == F.col("_id")).select(docs[text_column].alias("text")), "toxic_texts")
     corpus = docs.select(docs[text_column].alias("text"), docs[id_column].alias("id"))
     prior = min(max(counts.toxic / max(1, counts.n), 1e-4), 0.9)
-    bins = chosen_bins(toxic.select("text"), corpus.select("text"), prior)
+    bins = chosen_bins(toxic, corpus.select("text"), prior)
     if not len(bins):
         return bins, np.zeros(0), -30.0
 
-    def sample(texts: DataFrame, most: int) -> DataFrame:
-        share = min(1.0, most / max(1, texts.count()))
-        return texts.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
-
-    weights, bias = fit(used_features(sample(toxic, TOXIC_SAMPLE), bins), used_features(sample(corpus, UNLABELLED_SAMPLE), bins), len(bins), prior)
+    weights, bias = fit(used_features(toxic, bins), used_features(sample(corpus, UNLABELLED_SAMPLE).select("text"), bins), len(bins), prior)
     return bins, weights, bias
 
 
