@@ -64,7 +64,7 @@ def csv_fields(line: Column | str) -> Column:
     padded = F.concat(F.when(odd, F.lit('"')).otherwise(F.lit("")), line, F.lit(","))
     fields = F.regexp_extract_all(padded, F.lit(CSV_FIELD_PATTERN), F.lit(1))
     return F.when(
-        odd, F.transform(fields, lambda x, i: F.when(i == 0, F.substring(x, 2, 1 << 30)).otherwise(x))
+        odd, F.transform(fields, lambda x, i: F.when(i == 0, F.substr(x, F.lit(2))).otherwise(x))
     ).otherwise(fields)
 
 
@@ -100,12 +100,10 @@ def text_cell(c: Column | str, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         text = c
     elif isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        utc = c if isinstance(data_type, T.TimestampNTZType) else F.to_utc_timestamp(c, F.current_timezone())
-        micros = F.pmod(F.unix_micros(c.cast("timestamp")), F.lit(1_000_000))
-        text = F.concat(
-            F.date_format(utc, "yyyy-MM-dd HH:mm:ss"),
-            F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit("")),
-        )
+        if isinstance(data_type, T.TimestampType):  # without the session zone, whose clock changes would shift some hours
+            c = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_micros(c).cast("decimal(18,0)") / 1_000_000)
+        text = c.cast("string")
+        text = F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
     elif isinstance(data_type, T.DateType):
         text = F.date_format(c, "yyyy-MM-dd")
     else:

@@ -9,9 +9,10 @@ rounds that grows with the logarithm of the component size, not its diameter
 The loop stops when every edge joins a root to a leaf and every leaf has one root;
 then each root is the smallest id of its component.
 
-Every step is a join of the edge list with one row per vertex; a vertex of huge
-degree makes one join key hot, which adaptive execution splits at run time.  Each
-round is checkpointed to the shared checkpoint folder.
+Every step is a join of the edge list with one row per vertex.  That one-row side is
+stored first: adaptive execution then splits the join key of a vertex of huge degree,
+which it does not do next to an aggregate.  Each round is checkpointed to the shared
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def _smaller_min(e: DataFrame, key: str) -> DataFrame:
 
 
 def large_star(e: DataFrame) -> DataFrame:
-    mins = _smaller_min(e, "u")
+    mins = cut_lineage(_smaller_min(e, "u"), "smallest_neighbours")
     return (
         e.join(mins, "u", "left")
         .select(F.coalesce("m", "u").alias("u"), "v")
@@ -47,35 +48,31 @@ def large_star(e: DataFrame) -> DataFrame:
 
 
 def small_star(e: DataFrame) -> DataFrame:
-    mins = _smaller_min(e, "v")
+    mins = cut_lineage(_smaller_min(e, "v"), "smallest_neighbours")
     moved = e.join(mins, "v").where(F.col("u") != F.col("m")).select(F.col("m").alias("u"), F.col("u").alias("v"))
     return moved.unionByName(mins.select(F.col("m").alias("u"), "v")).distinct()
 
 
 def is_star_forest(e: DataFrame) -> bool:
     """True when no edge's smaller end is a leaf and no leaf has two roots."""
-    leaves = e.groupBy("v").agg(F.count(F.lit(1)).alias("roots"))
+    leaves = cut_lineage(e.groupBy("v").agg(F.count(F.lit(1)).alias("roots")), "leaves")
     two_roots = leaves.where(F.col("roots") > 1).select("v")
     deep = e.join(leaves.select(F.col("v").alias("u")), "u", "left_semi").select("v")
     return two_roots.unionByName(deep).isEmpty()
 
 
-def star_labels(edge_df: DataFrame, max_rounds: int = 200) -> DataFrame:
+def star_labels(edge_df: DataFrame) -> DataFrame:
     """(id, cluster_id) for every vertex that has an edge to another vertex."""
     e = cut_lineage(undirected_pairs(edge_df))
-    for _ in range(max_rounds):
-        if e.isEmpty() or is_star_forest(e):
-            break
-        e = cut_lineage(small_star(large_star(e)))
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    while not e.isEmpty() and not is_star_forest(e):
+        e = cut_lineage(small_star(cut_lineage(large_star(e))))
     roots = e.select(F.col("u").alias("id"), F.col("u").alias("cluster_id")).distinct()
     return e.select(F.col("v").alias("id"), F.col("u").alias("cluster_id")).unionByName(roots)
 
 
-def connected_components(g: Graph, max_rounds: int = 200) -> DataFrame:
+def connected_components(g: Graph) -> DataFrame:
     """Every vertex with cluster_id, the smallest vertex id of its component."""
-    labels = star_labels(g.edges, max_rounds)
+    labels = star_labels(g.edges)
     return g.vertices.select("id").join(labels, "id", "left").select(
         "id", F.coalesce("cluster_id", "id").alias("cluster_id"))
 

@@ -26,27 +26,24 @@ from tablegraph.session import cut_lineage, scratch_path
 def salted_edges(
     g: Graph,
     edges_per_task: int = 1_000_000,
-    max_salt: int = 512,
     partitions: int | None = None,
     edges_per_bucket: int = 1_000_000,
 ):
     """(edges, vertex salts): weighted edges bucketed on (src, salt) and salts per vertex.
 
     The bucket count follows the number of distinct edges (about ``edges_per_bucket``
-    per bucket, at most the shuffle partition count), so small graphs run in few
+    per bucket), so small graphs run in few
     tasks and large ones spread over the cluster.
     """
-    spark = g.edges.sparkSession
     w = cut_lineage(edge_weights(g.edges), "page_rank_weights")
     out = cut_lineage(w.groupBy("src").agg(F.sum("m").alias("deg"), F.count(F.lit(1)).alias("fanout")), "page_rank_degrees")
     if partitions is None:
         total = out.agg(F.sum("fanout")).first()[0] or 0
-        limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(1, min(limit, -(-total // edges_per_bucket)))
+        partitions = max(1, -(-total // edges_per_bucket))
     n = partitions
     out = out.withColumn(
         "salts",
-        F.least(F.lit(max_salt), F.greatest(F.lit(1), F.ceil(F.col("fanout") / F.lit(edges_per_task)))).cast("int"),
+        F.greatest(F.lit(1), F.ceil(F.col("fanout") / F.lit(edges_per_task))).cast("int"),
     )
     salts = g.vertices.select("id").join(out.select(F.col("src").alias("id"), "salts"), "id", "left").select(
         "id", F.coalesce("salts", F.lit(1)).alias("salts"))
@@ -71,7 +68,7 @@ def bucketed(df: DataFrame, buckets: int, keys: list[str], name: str) -> DataFra
     spark = df.sparkSession
     path = scratch_path(spark, name)
     table = f"{name}_{path.rsplit('/', 1)[-1]}"
-    df.write.bucketBy(buckets, *keys).option("path", path).saveAsTable(table)
+    df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).option("path", path).saveAsTable(table)
     return spark.table(table)
 
 
@@ -96,7 +93,7 @@ def _path_exists(spark, path: str) -> bool:
 
 
 def propagate(
-    first: DataFrame, edges: DataFrame, tol: float, reset: float, max_rounds: int, rounds_per_job: int = 4
+    first: DataFrame, edges: DataFrame, tol: float, reset: float, rounds_per_job: int = 4
 ) -> DataFrame:
     """Run the delta recurrence from ``first`` (id, salts, delta); return id, page_rank.
 
@@ -122,8 +119,6 @@ def propagate(
     write([(0, first)])
     last = 0
     while _path_exists(spark, f"{base}/round={last}/active=true"):
-        if last >= max_rounds:
-            raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")
         current = spark.read.parquet(f"{base}/round={last}/active=true")
         frames = []
         for j in range(1, rounds_per_job + 1):
@@ -140,7 +135,6 @@ def page_rank(
     tol: float = 0.001,
     reset: float = 0.15,
     normalize: bool = False,
-    max_rounds: int = 1000,
     edges_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Ranks of every vertex: id, page_rank.
@@ -151,7 +145,7 @@ def page_rank(
     first = salts.select("id", "salts", F.lit(reset).alias("delta"))
     if first.isEmpty():
         return first.select("id", F.col("delta").alias("page_rank"))
-    ranks = propagate(first, edges, tol, reset, max_rounds)
+    ranks = propagate(first, edges, tol, reset)
     if normalize:
         ranks = rescale(ranks)
     return ranks

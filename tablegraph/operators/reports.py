@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablegraph.functions import map_put, parse_number
 from tablegraph.operators.components import component_sizes
 from tablegraph.operators.profile import profile_cells
+from tablegraph.session import cut_lineage
 
 
 def _positions(top: DataFrame, order) -> DataFrame:
@@ -74,7 +75,8 @@ def component_report(labels: DataFrame, vertices: DataFrame, n: int = 5, k: int
 
 def all_component_profiles(labels: DataFrame, vertices: DataFrame, k: int = 10) -> DataFrame:
     """The component profile of every component, with its size."""
-    sizes = component_sizes(labels)
+    # Stored first, so that adaptive execution can split the members of a giant component.
+    sizes = cut_lineage(component_sizes(labels), "component_sizes")
     members = labels.join(sizes, "cluster_id")
     keys = ["cluster_id", "cluster_size"]
     prof = profile_cells(member_cells(members, vertices, keys), k, by=keys)

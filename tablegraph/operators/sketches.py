@@ -10,28 +10,15 @@ from pyspark.sql import functions as F
 from tablegraph.operators.profile import to_cells
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """column_name, approx_distinct: HyperLogLog++ per column, exact for small columns.
-
-    One pass over the cells computes a HyperLogLog sketch per column (fixed memory
-    per column, merged map-side; one sketch function keeps the generated code
-    small however wide the table).  Columns whose estimate could be at most
-    ``exact_below`` (with a wide margin) are then counted exactly; their
-    (column, value) aggregate is small by construction.
+def approx_distinct(df: DataFrame, columns: Sequence[str], log2_size: int = 14) -> DataFrame:
+    """column_name, approx_distinct: one theta sketch a column, merged map-side, in one pass.
+
+    A sketch keeps up to ``2 ** log2_size`` hashes: fewer distinct values are counted exactly,
+    more are estimated within about one percent.
     """
-    cells = to_cells(df, columns)
-    est_rows = cells.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("n")).collect()
-    est = {r["column_name"]: r["n"] for r in est_rows}
-    margin = 1.0 + 10 * rsd
-    small = [c for c in columns if est.get(c, 0) <= exact_below * margin]
-    rows = [(c, int(est[c])) for c in columns if c not in small]
-    spark = df.sparkSession
-    approx = spark.createDataFrame(rows, "column_name string, approx_distinct bigint")
-    if not small:
-        return approx
-    exact = to_cells(df, small).select("column_name", "value").distinct().groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("approx_distinct"))
-    return approx.unionByName(exact)
+    # Sketches pass over empty text, so every value gets a sign in front.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("="), "value"), log2_size)
+    return to_cells(df, columns).groupBy("column_name").agg(F.theta_sketch_estimate(sketch).alias("approx_distinct"))
 
 
 def heavy_hitters(df: DataFrame, columns: Sequence[str], support: float = 0.005) -> DataFrame:

@@ -51,20 +51,25 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     return sorted(out)
 
 
+def in_one_task(body: DataFrame) -> DataFrame:
+    """The lines of ``body`` in one partition, in the order of ``place``, however they were read."""
+    return body.repartition(1).sortWithinPartitions("place").select("value")
+
+
 def write_single_text(lines: DataFrame, path: str, header: str | None = None) -> None:
     """Write a one-column DataFrame of lines as one text file at ``path``.
 
     The lines are first stored in parallel; then one task copies the header and
-    the stored lines, in partition order, into a single part file, which is moved
+    the stored lines, sorted by their place, into a single part file, which is moved
     to ``path``.  Only the folder this call created around the part is removed.
     """
     spark = lines.sparkSession
     stored = cut_lineage(lines.select(F.col(lines.columns[0]).alias("value")), "text_lines")
-    body = stored
+    body = stored.withColumn("place", F.monotonically_increasing_id())
     if header is not None:
-        body = spark.createDataFrame([(header,)], "value string").unionByName(stored)
+        body = spark.createDataFrame([(header, -1)], "value string, place long").unionByName(body)
     work = scratch_path(spark, "single_file")
-    body.coalesce(1).write.text(work)
+    in_one_task(body).write.text(work)
     parts = [p for p, _ in list_files(spark, work) if p.rsplit("/", 1)[-1].startswith("part-")]
     if len(parts) != 1:
         raise OSError(f"expected one part file in {work}, found {len(parts)}")

@@ -110,3 +110,13 @@ def test_text_cell_renders_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == "2025-06-01 12:00:00"
+
+
+def test_timestamp_text_in_an_hour_that_a_clock_change_skips(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.sql("SELECT timestamp_seconds(1741487400) AS t")
+        assert df.select(text_cell("t", df.schema["t"].dataType)).first()[0] == "2025-03-09 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
