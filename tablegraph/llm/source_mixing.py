@@ -29,7 +29,6 @@ OTHER = "(other)"
 TOPICS = 8
 
 
-@F.pandas_udf("tokens long, topic string")
 def text_profile(texts: pd.Series) -> pd.DataFrame:
     """How many words a text has, and its topic: the part of the vocabulary most of its different words are from.
 
@@ -112,7 +111,8 @@ def mix(docs: DataFrame, targets: Targets, share: float, text_column: str = "tex
     ``targets`` names columns of ``docs`` or ``mix_topic``.  Rows that repeat all their values
     are drawn or left together.
     """
-    known = docs.withColumn("_profile", text_profile(text_column)).select(
+    profile = F.pandas_udf(text_profile, "tokens long, topic string")
+    known = docs.withColumn("_profile", profile(text_column)).select(
         *[docs[c] for c in docs.columns], F.col("_profile.tokens").alias("mix_tokens"), F.col("_profile.topic").alias("mix_topic"))
     known = known.withColumn("mix_probability", sampling_probability(known, targets, "mix_tokens", share))
     return known.withColumn("mix_drawn", drawn(F.col("mix_probability"), *docs.columns))
