@@ -271,6 +271,11 @@ def group_practice_page_rank_converged(spark: SparkSession, data_dir: str) -> Da
     return rounded_ranks(_ranks(spark, data_dir, GROUP_PRACTICE, tol=1e-9)[1])
 
 
+def hospital_page_rank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stationary ranks of the provider-hospital graph, found in the same way."""
+    return rounded_ranks(_ranks(spark, data_dir, HOSPITAL, tol=1e-9)[1])
+
+
 def top_ranked_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_ranked(group_practice_page_rank(spark, data_dir), TOP_VERTICES)
 
