@@ -3,7 +3,8 @@
 A sparse suffix array holds only the suffixes that start at minimisers: of every WINDOW
 runs of GRAM words, the one with the smallest hash.  The choice depends on the words alone,
 so copies of a passage keep the same suffixes.  Suffixes are sorted by their words, each is
-compared with its neighbours, and a match is extended to the left and to the right.
+compared with its neighbours, and a match is extended to the left and to the right.  The
+sorted order is cut by length, so a passage that very many documents share is split as well.
 
 A passage of MINIMUM words or more has a minimiser within its first WINDOW places, from
 where HEAD words still match; suffixes whose first HEAD words occur once are left out before
@@ -17,15 +18,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegraph.llm.text_hashes import shingles, word_hashes
+from tablegraph.llm.text_hashes import mix, shingles, word_hashes
 from tablegraph.session import cut_lineage
 
 MINIMUM, WINDOW, GRAM = 50, 20, 10
 HEAD = MINIMUM - WINDOW
 
+SUFFIX = "id long, at int, head long, right binary, left binary"
+
 
 def suffix_starts(words: np.ndarray) -> np.ndarray:
     """Where the kept suffixes of a text begin; each has at least HEAD words."""
@@ -48,58 +52,107 @@ def heads(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id long, heads array<long>")
 
 
+def _binary(rows: np.ndarray) -> pa.Array:
+    """One binary value for each row of a table of 32-bit words."""
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * (4 * rows.shape[1])
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows, np.uint32))])
+
+
 def suffixes(docs: DataFrame) -> DataFrame:
-    """id, at, head, right (MINIMUM words from the start on) and left (the WINDOW words before it, last first).
+    """id, at, head, right (the words that follow the head, up to MINIMUM) and left (the WINDOW words before it, last first).
 
-    ``docs`` has the heads that are wanted of each text.
+    ``docs`` has the heads that are wanted of each text.  Beyond the ends of a text stand values
+    that no other row has, so no match runs over an end.
     """
-    schema = "id long, at int, head long, right binary, left binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 32
         for batch in batches:
-            rows = []
+            ids, at, head, right, left = [], [], [], [], []
             for doc_id, words, wanted in zip(batch.column(0).to_pylist(), word_hashes(batch.column(1)), batch.column(2)):
+                row += 1
                 starts = suffix_starts(words)
-                if not len(starts):
-                    continue
-                found = shingles(words, HEAD)[starts].view(np.int64)
-                short = (words >> np.uint64(32)).astype(">u4")
-                for k in np.flatnonzero(np.isin(found, wanted.values.to_numpy())).tolist():
-                    at = int(starts[k])
-                    rows.append((doc_id, at, int(found[k]), short[at : at + MINIMUM].tobytes(), short[max(0, at - WINDOW) : at][::-1].tobytes()))
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["id", "at", "head", "right", "left"])
-
-    return docs.mapInArrow(run, schema)
+                if len(starts):
+                    found = shingles(words, HEAD)[starts].view(np.int64)
+                    chosen = np.isin(found, wanted.values.to_numpy())
+                    starts, found = starts[chosen], found[chosen]
+                    before, after = (mix(np.full(WINDOW, 2 * row + k, np.uint64)) for k in (0, 1))
+                    around = np.lib.stride_tricks.sliding_window_view((np.concatenate([before, words, after]) >> np.uint64(32)).astype(np.uint32), WINDOW)
+                    ids.append(np.full(len(starts), doc_id, np.int64))
+                    at.append(starts.astype(np.int32))
+                    head.append(found)
+                    right.append(around[starts + WINDOW + HEAD])
+                    left.append(around[starts][:, ::-1])
+            if ids:
+                columns = [*(pa.array(np.concatenate(c)) for c in (ids, at, head)), *(_binary(np.concatenate(c)) for c in (right, left))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "at", "head", "right", "left"])
+
+    return docs.mapInArrow(run, SUFFIX)
+
+
+def shared_reach(head: np.ndarray, right: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each suffix, how far the runs of MINIMUM words around it that others share reach left and right of its start.
+
+    The right reach is 0 where no such run is shared.  A run holds the whole head, so the runs of
+    one suffix overlap and make one passage.
+    """
 
+    def prefixes(words: np.ndarray) -> list[np.ndarray]:
+        out = [np.zeros(len(words), np.uint64)]
+        for k in range(WINDOW):
+            out.append(mix(out[-1] + words[:, k] + np.uint64(1)))
+        return out
+
+    after, before = prefixes(right), prefixes(left)
+    reach_left, reach_right = np.zeros(len(head), np.int32), np.zeros(len(head), np.int32)
+    for k in range(WINDOW + 1):  # the run that begins k words before the suffix
+        key = mix(mix(head.view(np.uint64) + after[WINDOW - k]) + before[k])
+        order = key.argsort()
+        same = np.flatnonzero(np.diff(key[order]) == 0)
+        shared = order[np.union1d(same, same + 1)]
+        reach_left[shared] = k
+        reach_right[shared] = np.maximum(reach_right[shared], MINIMUM - k)
+    return reach_left, reach_right
+
+
+def compare_neighbours(ordered: DataFrame) -> DataFrame:
+    """first and end of the words around a suffix that it shares with neighbours of the same head, if MINIMUM or more.
+
+    Neighbours are compared over two Arrow batches at a time.  The first and the last suffix of
+    each partition follow as they are, with null as first and end.
+    """
 
-def _common(x: bytes, y: bytes) -> int:
-    """How many words two runs have in common from their start."""
-    n = min(len(x), len(y)) // 4
-    if x[: 4 * n] == y[: 4 * n]:
-        return n
-    a, b = np.frombuffer(x, np.uint32, n), np.frombuffer(y, np.uint32, n)
-    return int((a != b).argmax())
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, before, last = ["first", "end", "id", "at", "head", "right", "left"], None, None
+        for batch in filter(len, batches):
+            if last is None:
+                yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int32())] * 2, *batch.slice(0, 1).columns], names)
+            rows = pa.Table.from_batches([before, batch] if before else [batch]).combine_chunks().to_batches()[0]
+            at, head = rows.column("at").to_numpy(), rows.column("head").to_numpy()
+            right, left = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint32).reshape(-1, WINDOW) for c in ("right", "left"))
+            reach_left, reach_right = shared_reach(head, right, left)
+            found = np.flatnonzero(reach_right)
+            others = [pa.nulls(len(found), c.type) for c in rows.columns[1:]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((at - reach_left)[found]), pa.array((at + reach_right)[found]), rows.column("id").take(pa.array(found)), *others], names)
+            last = batch.slice(len(batch) - 1)
+            before = batch.slice(int(np.flatnonzero(head[-len(batch):] == head[-1])[0]))
+        if last:
+            yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int32())] * 2, *last.columns], names)
+
+    return ordered.mapInArrow(run, f"first int, end int, {SUFFIX}")
 
 
 def neighbour_matches(found: DataFrame) -> DataFrame:
-    """id, first and end: the words around a suffix that it shares with a neighbour, if MINIMUM or more."""
+    """id, first and end of the matches between neighbours in the sorted order of all suffixes.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            rows = []
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if last and last[2] == row[2]:
-                    left, right = _common(last[4], row[4]), _common(last[3], row[3])
-                    if left + right >= MINIMUM:
-                        rows += [(x[0], x[1] - left, x[1] + right) for x in (last, row)]
-                last = row
-            columns = list(zip(*rows)) or [()] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], ["id", "first", "end"])
-
-    return found.repartition("head").sortWithinPartitions("head", "right", "left").mapInArrow(run, "id long, first int, end int")
+    The order is cut into ranges of about equal length, also within a passage that very many
+    documents share.  Neighbours on both sides of a cut are compared afterwards: two rows a range.
+    """
+    order = ["head", "right", "left", "id", "at"]
+    within = cut_lineage(compare_neighbours(found.repartitionByRange(*order).sortWithinPartitions(*order)), "suffix_matches")
+    at_cuts = within.where("first is null").select(found.columns).repartition(1).sortWithinPartitions(*order)
+    return within.unionByName(compare_neighbours(at_cuts)).where("first is not null").select("id", "first", "end")
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -113,7 +166,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     kept = cut_lineage(heads(texts), "suffix_heads").select("id", F.explode("heads").alias("head"))
     repeated = cut_lineage(kept.groupBy("head").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("head"), "repeated_heads")
     wanted = cut_lineage(kept.join(repeated, "head", "left_semi").groupBy("id").agg(F.collect_set("head").alias("heads")), "wanted_suffixes")
-    found = neighbour_matches(suffixes(texts.join(wanted, "id").select("id", "text", "heads"))).distinct()
+    found = neighbour_matches(cut_lineage(suffixes(texts.join(wanted, "id").select("id", "text", "heads")), "suffixes")).distinct()
     in_order = Window.partitionBy("id").orderBy("first", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     new = F.when(reached >= F.col("first"), 0).otherwise(1)

@@ -165,6 +165,26 @@ def test_repeated_passages_cover_planted_ones(spark):
     assert sorted((r.doc_id, r.first_word, r.n_words) for r in got) == [(k, 40 + 7 * k, 55) for k in range(5)]
 
 
+def test_repeated_passages_equal_all_runs_of_fifty_words(spark):
+    """Copies with edits at many places, one passage in very many texts, an id that stands twice, and texts that end in a match."""
+    share_code(spark)
+    rng = random.Random(8)
+    base, common = prose(rng, 300).split(), prose(rng, 60)
+    texts = [" ".join(rng.choice(WORDS) if rng.random() < 0.02 else w for w in base) for _ in range(25)]
+    texts += [f"{prose(rng, rng.randint(0, 30))} {common} {prose(rng, rng.randint(0, 30))}" for _ in range(300)]
+    rows = [*enumerate(texts), (7000, prose(rng, 80)), (None, common)]
+    rows.append(rows[-2])
+    runs = Counter(run for i, t in rows if i is not None for w in [t.split()] for run in {tuple(w[k : k + 50]) for k in range(len(w) - 49)})
+    want = set()
+    for i, t in rows:
+        w = t.split()
+        want |= {(i, k + j) for k in range(len(w) - 49) if i is not None and runs[tuple(w[k : k + 50])] > 1 for j in range(50)}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = repeated_passages.repeated_passages(docs.repartition(5)).collect()
+    assert {(r.doc_id, r.first_word + j) for r in got for j in range(r.n_words)} == want
+    assert repeated_passages.repeated_passages(docs.limit(0)).count() == 0
+
+
 def test_mixing_meets_its_targets(spark):
     share_code(spark)
     rng = random.Random(6)
