@@ -16,6 +16,8 @@ Each round is written once to the shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +30,14 @@ def salted_edges(
     edges_per_task: int = 1_000_000,
     partitions: int | None = None,
     edges_per_bucket: int = 1_000_000,
+    table: str | None = None,
 ):
     """(edges, vertex salts): weighted edges bucketed on (src, salt) and salts per vertex.
 
     The bucket count follows the number of distinct edges (about ``edges_per_bucket``
     per bucket), so small graphs run in few
-    tasks and large ones spread over the cluster.
+    tasks and large ones spread over the cluster.  The edges are stored as the catalog
+    table ``table``, which the caller drops after use.
     """
     w = cut_lineage(edge_weights(g.edges), "page_rank_weights")
     out = cut_lineage(w.groupBy("src").agg(F.sum("m").alias("deg"), F.count(F.lit(1)).alias("fanout")), "page_rank_degrees")
@@ -56,19 +60,21 @@ def salted_edges(
         "dst_salts",
         (F.col("m") / F.col("deg")).alias("w"),
     )
-    return bucketed(e, n, ["src", "salt"], "page_rank_edges"), salts
+    return bucketed(e, n, ["src", "salt"], table or edge_table_name()), salts
+
+
+def edge_table_name() -> str:
+    return f"page_rank_edges_{uuid.uuid4().hex}"
 
 
-def bucketed(df: DataFrame, buckets: int, keys: list[str], name: str) -> DataFrame:
-    """Store ``df`` as a table bucketed on ``keys`` and read it back.
+def bucketed(df: DataFrame, buckets: int, keys: list[str], table: str) -> DataFrame:
+    """Store ``df`` as the catalog table ``table``, bucketed on ``keys``, and read it back.
 
     A bucketed table reports its hash partitioning to the planner, so a join on
     ``keys`` shuffles only the other side, round after round.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, name)
-    table = f"{name}_{path.rsplit('/', 1)[-1]}"
-    df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).option("path", path).saveAsTable(table)
+    df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).option("path", scratch_path(spark, "page_rank_edges")).saveAsTable(table)
     return spark.table(table)
 
 
@@ -141,11 +147,15 @@ def page_rank(
 
     ``normalize=True`` rescales the ranks to sum to the vertex count.
     """
-    edges, salts = salted_edges(g, edges_per_task)
-    first = salts.select("id", "salts", F.lit(reset).alias("delta"))
-    if first.isEmpty():
-        return first.select("id", F.col("delta").alias("page_rank"))
-    ranks = propagate(first, edges, tol, reset)
+    table = edge_table_name()
+    try:
+        edges, salts = salted_edges(g, edges_per_task, table=table)
+        first = salts.select("id", "salts", F.lit(reset).alias("delta"))
+        if first.isEmpty():
+            return first.select("id", F.col("delta").alias("page_rank"))
+        ranks = propagate(first, edges, tol, reset)
+    finally:
+        g.edges.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
     if normalize:
         ranks = rescale(ranks)
     return ranks

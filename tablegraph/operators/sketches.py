@@ -21,21 +21,14 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], log2_size: int = 14)
     return to_cells(df, columns).groupBy("column_name").agg(F.theta_sketch_estimate(sketch).alias("approx_distinct"))
 
 
-def heavy_hitters(df: DataFrame, columns: Sequence[str], support: float = 0.005) -> DataFrame:
-    """column_name, value, approx_count of values holding at least ``support`` of the rows.
+def heavy_hitters(df: DataFrame, columns: Sequence[str], support: float = 0.0075, tracked: int = 8192) -> DataFrame:
+    """column_name, value, approx_count of values that hold about ``support`` of the rows or more.
 
-    Pass one finds, per column, a bounded candidate set (at most about 1/support
-    values) that contains every value above the support, with the frequent-items
-    sketch of Karp, Schenker and Papadimitriou.  Pass two counts only those
-    candidates, so the counts reported are exact.
+    One frequent-items sketch a column, merged map-side, in one pass.  A sketch follows up to
+    ``tracked`` values, which bounds the error of a count to about 3.5 / ``tracked`` of the rows.
     """
-    spark = df.sparkSession
-    n = df.count()
-    if n == 0:
-        return spark.createDataFrame([], "column_name string, value string, approx_count bigint")
-    cand_row = df.stat.freqItems(list(columns), support).first()
-    cand = [(c, v) for c in columns for v in (cand_row[f"{c}_freqItems"] or []) if v is not None]
-    candidates = spark.createDataFrame(cand, "column_name string, value string")
-    counts = to_cells(df, columns).join(F.broadcast(candidates), ["column_name", "value"], "left_semi")
-    counts = counts.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("approx_count"))
-    return counts.where(F.col("approx_count") >= F.lit(support * n))
+    most = int(1 / support) + 1
+    found = to_cells(df, columns).groupBy("column_name").agg(
+        F.expr(f"approx_top_k(value, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return found.select("column_name", "n", F.inline("top").alias("value", "approx_count")).where(
+        F.col("approx_count") >= F.lit(support) * F.col("n")).drop("n")

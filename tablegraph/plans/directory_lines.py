@@ -10,7 +10,7 @@ from tablegraph.operators import profile
 from tablegraph.plans.provider_schema import ALL_COLUMNS, KEPT_COLUMNS, SOURCE_NAMES
 from tablegraph.plans.providers import TOP_VALUES, clean_rows, physician_rule
 from tablegraph.sources import csv_lines
-from tablegraph.session import read_table, scratch_path, store_table
+from tablegraph.session import cut_lineage, read_table, scratch_path, store_table
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,40 +79,40 @@ def provider_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Releases are the months of the directory file names.  Each cleaned physician
     present in a release and in the release before it gets one row per such pair
     of releases in which anything changed: how many of each attribute's values
-    were added and removed.  Sets are compared with anti-joins, so no provider's
-    rows are ever gathered into one list.
+    were added and removed.
+
+    The distinct values are stored once.  Each counts for its own release and as the
+    past of the next one, and an aggregate per value tells which of the two it is in.
     """
-    raw = lines(spark, data_dir)
-    rows = (
-        loaded(raw, keep=("file_name",))
+    values = cut_lineage(
+        loaded(lines(spark, data_dir), keep=("file_name",))
         .withColumn("release_month", release_month("file_name"))
         .where(F.col("release_month").isNotNull() & physician_rule())
-        .select("release_month", "npi", *[a for a, _ in CHANGE_ATTRIBUTES])
+        .select("release_month", "npi", *[F.col(a).alias(label) for a, label in CHANGE_ATTRIBUTES])
+        .unpivot(["release_month", "npi"], [label for _, label in CHANGE_ATTRIBUTES], "attribute", "value")
+        .distinct(),
+        "release_values",
     )
-    # One row per release; a window over this handful of rows finds each previous release.
-    months = rows.select("release_month").distinct()
+    # One row per release; a window over this handful of rows finds its neighbours.
     order = Window.orderBy("release_month")
-    pairs = months.select(F.lag("release_month").over(order).alias("previous_month"), "release_month").where(
-        F.col("previous_month").isNotNull())
-    both = (
-        rows.select("release_month", "npi").distinct()
-        .join(pairs, "release_month")
-        .join(rows.select(F.col("release_month").alias("previous_month"), "npi").distinct(), ["previous_month", "npi"])
+    months = values.select("release_month").distinct().select(
+        F.col("release_month").alias("month"), F.lag("release_month").over(order).alias("past"), F.lead("release_month").over(order).alias("next"))
+    pair = ["release_month", "previous_month", "npi"]
+    sides = F.array(
+        F.struct(F.col("month").alias("release_month"), F.col("past").alias("previous_month"), F.lit(True).alias("now")),
+        F.struct(F.col("next").alias("release_month"), F.col("month").alias("previous_month"), F.lit(False).alias("now")),
+    )
+    compared = (
+        values.withColumnRenamed("release_month", "month").join(months, "month")
+        .select("npi", "attribute", "value", F.inline(sides))
+        .where("release_month is not null and previous_month is not null")
+        .groupBy(*pair, "attribute", "value")
+        .agg(F.bool_or("now").alias("now"), F.bool_or(~F.col("now")).alias("before"))
     )
-    out = both
-    for attr, label in CHANGE_ATTRIBUTES:
-        values = rows.select("release_month", "npi", attr).distinct()
-        now = values.join(both, ["release_month", "npi"])
-        before = values.withColumnRenamed("release_month", "previous_month").join(both, ["previous_month", "npi"])
-        added = now.join(before, ["release_month", "previous_month", "npi", attr], "left_anti").groupBy(
-            "release_month", "previous_month", "npi").agg(F.count(F.lit(1)).alias(f"{label}_added"))
-        removed = before.join(now, ["release_month", "previous_month", "npi", attr], "left_anti").groupBy(
-            "release_month", "previous_month", "npi").agg(F.count(F.lit(1)).alias(f"{label}_removed"))
-        out = out.join(added, ["release_month", "previous_month", "npi"], "left").join(
-            removed, ["release_month", "previous_month", "npi"], "left")
-    counts = [f"{label}_{kind}" for _, label in CHANGE_ATTRIBUTES for kind in ("added", "removed")]
-    out = out.select("release_month", "previous_month", "npi", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
-    changed = F.lit(False)
-    for c in counts:
-        changed = changed | (F.col(c) > 0)
-    return out.where(changed)
+    counts = {
+        f"{label}_{kind}": F.count_if((F.col("attribute") == label) & (F.col("now") != F.col("before")) & F.col(side))
+        for _, label in CHANGE_ATTRIBUTES for kind, side in (("added", "now"), ("removed", "before"))
+    }
+    changes = compared.groupBy(*pair).agg(
+        F.bool_or("now").alias("in_now"), F.bool_or("before").alias("in_before"), *[c.alias(name) for name, c in counts.items()])
+    return changes.where(F.col("in_now") & F.col("in_before") & (F.greatest(*counts) > 0)).drop("in_now", "in_before")

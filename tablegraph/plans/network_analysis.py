@@ -2,8 +2,8 @@
 
 All outputs of a run are first written to a fresh staging folder below the shared
 checkpoint folder and moved to the output folder in one rename at the end.  A run
-that stops part-way therefore leaves no output at all, and a rerun into the same
-output folder leaves exactly the outputs of one complete run.
+that stops part-way removes what it staged, and a rerun into the same output folder
+leaves exactly the outputs of one complete run.
 """
 
 from __future__ import annotations
@@ -53,10 +53,21 @@ def analyze(
     spark = raw_lines.sparkSession
     if files.path_exists(spark, output_dir):
         raise FileExistsError(f"output folder already holds a complete run: {output_dir}")
-    spec = MODES[mode]
     stage = scratch_path(spark, "network_analysis")
-    notify = on_stage or (lambda _: None)
+    if not files.same_file_system(spark, stage, output_dir):
+        raise ValueError(f"the output folder must be on the file system of the checkpoint folder: {output_dir}")
+    try:
+        _stage_outputs(raw_lines, MODES[mode], stage, on_stage or (lambda _: None))
+        files.rename(spark, stage, output_dir)
+    except BaseException:
+        files.delete_own(spark, stage)
+        raise
+    return {name: f"{output_dir}/{name}" for name in (CLEANED, COLUMN_STATS, PAGE_RANK, COMPONENTS)}
+
 
+def _stage_outputs(raw_lines: DataFrame, spec: graph.GraphSpec, stage: str, notify: Callable[[str], None]) -> None:
+    """Write all outputs of a run below ``stage``."""
+    spark = raw_lines.sparkSession
     rows = clean_rows(loaded(raw_lines, keep=()))
     rows.write.parquet(f"{stage}/{CLEANED}")
     rows = spark.read.parquet(f"{stage}/{CLEANED}")
@@ -78,9 +89,6 @@ def analyze(
     files.write_single_text(files.components_json(comp, top), f"{stage}/{COMPONENTS}")
     notify(COMPONENTS)
 
-    files.rename(spark, stage, output_dir)
-    return {name: f"{output_dir}/{name}" for name in (CLEANED, COLUMN_STATS, PAGE_RANK, COMPONENTS)}
-
 
 def published(spark: SparkSession, output_dir: str) -> DataFrame:
     """What a run published: output name and its entries (rows, columns, vertices or array items)."""

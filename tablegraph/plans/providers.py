@@ -401,13 +401,13 @@ GRAPH_SUMMARY_SCHEMA = (
 
 
 def column_distinct_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct texts of all 31 landed columns (HyperLogLog++, 1% error)."""
+    """Approximate distinct texts of all 31 landed columns (one sketch a column, 1% error)."""
     return approx_distinct(records(spark, data_dir), ALL_COLUMNS)
 
 
 def column_top_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values holding at least 0.5% of the landed rows, per column, with their counts."""
-    return heavy_hitters(records(spark, data_dir), ALL_COLUMNS, support=0.005)
+    """Values holding about 0.75% of the landed rows or more, per column, with their approximate counts."""
+    return heavy_hitters(records(spark, data_dir), ALL_COLUMNS)
 
 
 # ---------------------------------------------------------------- export

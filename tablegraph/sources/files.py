@@ -26,6 +26,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def same_file_system(spark: SparkSession, a: str, b: str) -> bool:
+    """Whether a file can move from one path to the other without being copied."""
+    return _fs(spark, a)[1].getUri().equals(_fs(spark, b)[1].getUri())
+
+
+def delete_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling job made itself in this run."""
+    p, fs = _fs(spark, folder)
+    fs.delete(p, True)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move a file or folder within one file system; fails if ``dst`` exists."""
     s, fs = _fs(spark, src)

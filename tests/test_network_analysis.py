@@ -7,6 +7,7 @@ import pytest
 from compare import data_dir
 from tablegraph.plans import network_analysis as na
 from tablegraph.plans.directory_lines import lines
+from tablegraph.session import checkpoint_root
 from tablegraph.sources import files
 
 
@@ -47,6 +48,30 @@ def test_report_shapes(spark, run):
     assert all("vertex_id" in c["column_stats"] for c in comps[:-1])
 
 
+def test_hospital_mode(spark):
+    got = {r.output: r.entries for r in na.network_analysis_hospital(spark, data_dir("sf0.001")).collect()}
+    assert got[na.COLUMN_STATS] == 24 and got[na.PAGE_RANK] == 5 and got[na.COMPONENTS] == 6
+
+
+def test_stopped_run_removes_what_it_staged(spark, scratch):
+    def staged():
+        folder = checkpoint_root(spark) + "/tablegraph/network_analysis"
+        return {path for path, _ in files.list_files(spark, folder)} if files.path_exists(spark, folder) else set()
+
+    def stop(name):
+        assert staged() - before
+        raise KeyboardInterrupt
+
+    before = staged()
+    with pytest.raises(KeyboardInterrupt):
+        na.analyze(lines(spark, data_dir("sf0.001")), "PAC_ID", f"{scratch}/out", on_stage=stop)
+    assert staged() == before and not files.path_exists(spark, f"{scratch}/out")
+
+
+def test_no_table_stays_in_the_catalog(spark, run):
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("page_rank_edges")]
+
+
 def test_rerun_into_a_published_folder_is_refused(spark, run):
     with pytest.raises(FileExistsError):
         na.analyze(lines(spark, data_dir("sf0.001")), "PAC_ID", run)

@@ -29,7 +29,7 @@ def test_scan_reads_only_needed_columns(spark):
 
 def test_page_rank_round_shuffles_only_the_sender(spark):
     g = providers.graph_of(spark, data_dir("sf0.001"), GROUP_PRACTICE)
-    edges, salts = pagerank.salted_edges(g)
+    edges, salts = pagerank.salted_edges(g, table="edges_of_plan_test")
     first = salts.select("id", "salts", F.lit(0.15).alias("delta"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
