@@ -2,9 +2,10 @@
 
 A sparse suffix array holds only the suffixes that start at minimisers: of every WINDOW
 runs of GRAM words, the one with the smallest hash.  The choice depends on the words alone,
-so copies of a passage keep the same suffixes.  Suffixes are sorted by their words, each is
-compared with its neighbours, and a match is extended to the left and to the right.  The
-sorted order is cut by length, so a passage that very many documents share is split as well.
+so copies of a passage keep the same suffixes.  Suffixes are sorted by their words, those that
+begin alike are compared, and a match is extended to the left and to the right.  The sorted
+order is cut by length, so a passage that very many documents share is split as well; what
+the parts have in common is then found by hashes of all runs of MINIMUM words in them.
 
 A passage of MINIMUM words or more has a minimiser within its first WINDOW places, from
 where HEAD words still match; suffixes whose first HEAD words occur once are left out before
@@ -28,6 +29,9 @@ from tablegraph.session import cut_lineage
 MINIMUM, WINDOW, GRAM = 50, 20, 10
 HEAD = MINIMUM - WINDOW
 
+#: Suffixes of one head that a task compares in memory; larger heads are compared in parts that meet by keys.
+HELD = 100_000
+
 SUFFIX = "id long, at int, head long, right binary, left binary"
 
 
@@ -90,12 +94,8 @@ def suffixes(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, SUFFIX)
 
 
-def shared_reach(head: np.ndarray, right: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each suffix, how far the runs of MINIMUM words around it that others share reach left and right of its start.
-
-    The right reach is 0 where no such run is shared.  A run holds the whole head, so the runs of
-    one suffix overlap and make one passage.
-    """
+def run_keys(head: np.ndarray, right: np.ndarray, left: np.ndarray) -> Iterator[np.ndarray]:
+    """For each k up to WINDOW, a hash of the MINIMUM words that begin k words before each suffix."""
 
     def prefixes(words: np.ndarray) -> list[np.ndarray]:
         out = [np.zeros(len(words), np.uint64)]
@@ -104,55 +104,74 @@ def shared_reach(head: np.ndarray, right: np.ndarray, left: np.ndarray) -> tuple
         return out
 
     after, before = prefixes(right), prefixes(left)
+    for k in range(WINDOW + 1):
+        yield mix(mix(head.view(np.uint64) + after[WINDOW - k]) + before[k])
+
+
+def compare(rows: pa.RecordBatch, unfinished: np.ndarray) -> pa.RecordBatch:
+    """id, first and end of the words around each suffix that others in ``rows`` share, if MINIMUM or more.
+
+    A run holds the whole head, so the runs of one suffix overlap and make one passage.  Where
+    ``unfinished`` says that a head has suffixes elsewhere, each different run follows with its key.
+    """
+    ids, at, head = (rows.column(c).to_numpy() for c in ("id", "at", "head"))
+    right, left = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint32).reshape(-1, WINDOW) for c in ("right", "left"))
     reach_left, reach_right = np.zeros(len(head), np.int32), np.zeros(len(head), np.int32)
-    for k in range(WINDOW + 1):  # the run that begins k words before the suffix
-        key = mix(mix(head.view(np.uint64) + after[WINDOW - k]) + before[k])
+    runs, keys, firsts = [], [], []
+    for k, key in enumerate(run_keys(head, right, left)):
         order = key.argsort()
         same = np.flatnonzero(np.diff(key[order]) == 0)
         shared = order[np.union1d(same, same + 1)]
         reach_left[shared] = k
         reach_right[shared] = np.maximum(reach_right[shared], MINIMUM - k)
-    return reach_left, reach_right
-
-
-def compare_neighbours(ordered: DataFrame) -> DataFrame:
-    """first and end of the words around a suffix that it shares with neighbours of the same head, if MINIMUM or more.
-
-    Neighbours are compared over two Arrow batches at a time.  The first and the last suffix of
-    each partition follow as they are, with null as first and end.
+        different = np.delete(order, same)
+        different = different[unfinished[different]]
+        runs.append(ids[different])
+        keys.append(key[different].view(np.int64))
+        firsts.append(at[different] - np.int32(k))
+    found, first = np.flatnonzero(reach_right), np.concatenate(firsts)
+    columns = [[ids[found], *runs], [(at - reach_left)[found], first], [(at + reach_right)[found], first + np.int32(MINIMUM)]]
+    key = pa.concat_arrays([pa.nulls(len(found), pa.int64()), pa.array(np.concatenate(keys))])
+    return pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(c)) for c in columns), key], ["id", "first", "end", "key"])
+
+
+def compare_heads(ordered: DataFrame) -> DataFrame:
+    """What ``compare`` finds among the suffixes of each head, which follow each other in every partition.
+
+    The first and the last head of a partition may have suffixes in others, and a head of more
+    than HELD suffixes is compared in parts: these are the unfinished ones.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, before, last = ["first", "end", "id", "at", "head", "right", "left"], None, None
+        held, continued = None, True
         for batch in filter(len, batches):
-            if last is None:
-                yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int32())] * 2, *batch.slice(0, 1).columns], names)
-            rows = pa.Table.from_batches([before, batch] if before else [batch]).combine_chunks().to_batches()[0]
-            at, head = rows.column("at").to_numpy(), rows.column("head").to_numpy()
-            right, left = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint32).reshape(-1, WINDOW) for c in ("right", "left"))
-            reach_left, reach_right = shared_reach(head, right, left)
-            found = np.flatnonzero(reach_right)
-            others = [pa.nulls(len(found), c.type) for c in rows.columns[1:]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((at - reach_left)[found]), pa.array((at + reach_right)[found]), rows.column("id").take(pa.array(found)), *others], names)
-            last = batch.slice(len(batch) - 1)
-            before = batch.slice(int(np.flatnonzero(head[-len(batch):] == head[-1])[0]))
-        if last:
-            yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int32())] * 2, *last.columns], names)
-
-    return ordered.mapInArrow(run, f"first int, end int, {SUFFIX}")
-
-
-def neighbour_matches(found: DataFrame) -> DataFrame:
-    """id, first and end of the matches between neighbours in the sorted order of all suffixes.
-
-    The order is cut into ranges of about equal length, also within a passage that very many
-    documents share.  Neighbours on both sides of a cut are compared afterwards: two rows a range.
+            rows = pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks().to_batches()[0]
+            head = rows.column("head").to_numpy()
+            last = int((head == head[-1]).argmax())
+            if last:
+                yield compare(rows.slice(0, last), (head[:last] == head[0]) & continued)
+                rows, continued = rows.slice(last), False
+            held = rows
+            if len(held) > HELD:
+                yield compare(held, np.ones(len(held), bool))
+                held, continued = None, True
+        if held:
+            yield compare(held, np.ones(len(held), bool))
+
+    return ordered.mapInArrow(run, "id long, first int, end int, key long")
+
+
+def shared_runs(found: DataFrame) -> DataFrame:
+    """id, first and end of words that suffixes of the same head share.
+
+    The sorted order is cut into ranges of about equal length, also within a passage that very
+    many documents share.  The runs of heads that are not compared as a whole meet by their keys.
     """
     order = ["head", "right", "left", "id", "at"]
-    within = cut_lineage(compare_neighbours(found.repartitionByRange(*order).sortWithinPartitions(*order)), "suffix_matches")
-    at_cuts = within.where("first is null").select(found.columns).repartition(1).sortWithinPartitions(*order)
-    return within.unionByName(compare_neighbours(at_cuts)).where("first is not null").select("id", "first", "end")
+    compared = cut_lineage(compare_heads(found.repartitionByRange(*order).sortWithinPartitions(*order)), "suffix_matches")
+    runs = compared.where("key is not null")
+    shared = cut_lineage(runs.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "shared_runs")
+    return compared.where("key is null").unionByName(runs.join(shared, "key", "left_semi")).select("id", "first", "end")
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -166,7 +185,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     kept = cut_lineage(heads(texts), "suffix_heads").select("id", F.explode("heads").alias("head"))
     repeated = cut_lineage(kept.groupBy("head").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("head"), "repeated_heads")
     wanted = cut_lineage(kept.join(repeated, "head", "left_semi").groupBy("id").agg(F.collect_set("head").alias("heads")), "wanted_suffixes")
-    found = neighbour_matches(cut_lineage(suffixes(texts.join(wanted, "id").select("id", "text", "heads")), "suffixes")).distinct()
+    found = shared_runs(cut_lineage(suffixes(texts.join(wanted, "id").select("id", "text", "heads")), "suffixes")).distinct()
     in_order = Window.partitionBy("id").orderBy("first", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     new = F.when(reached >= F.col("first"), 0).otherwise(1)

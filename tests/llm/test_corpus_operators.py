@@ -185,6 +185,26 @@ def test_repeated_passages_equal_all_runs_of_fifty_words(spark):
     assert repeated_passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("held", [repeated_passages.HELD, 40])
+def test_repeated_passages_meet_across_parts_of_a_frequent_one(spark, monkeypatch, held):
+    """Pairs of texts share eight words before 45 words that all texts hold; different words follow."""
+    share_code(spark)
+    monkeypatch.setattr(repeated_passages, "HELD", held)
+    rng = random.Random(9)
+    common, before = prose(rng, 45), [prose(rng, 8) for _ in range(300)]
+    texts = [f"{prose(rng, 29)} start{k} {before[k % 300]} {common} end{k} {prose(rng, 30)}" for k in range(600)]
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "30", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = repeated_passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    finally:
+        for k, v in usual.items():
+            spark.conf.set(k, v)
+    assert sorted((r.doc_id, r.first_word, r.n_words) for r in got) == [(k, 30, 53) for k in range(600)]
+
+
 def test_mixing_meets_its_targets(spark):
     share_code(spark)
     rng = random.Random(6)
