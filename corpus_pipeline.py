@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegraph.llm import exact_duplicates, near_duplicates, sequence_packing, source_mixing, toxicity
-from tablegraph.llm.jobs import MIXING_SHARE, MIXING_TARGETS
+from tablegraph.llm.jobs import MIXING_TARGETS
 from tablegraph.llm.tokenization import vocabulary_file
 from tablegraph.llm.workers import corpus_table, share_code
 from tablegraph.session import cut_lineage
@@ -41,7 +41,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw documents so that sources, languages and topics have their target shares of tokens."""
     share_code(spark)
-    return source_mixing.mix(docs, MIXING_TARGETS, MIXING_SHARE).where("mix_drawn").select(*docs.columns)
+    return source_mixing.mix(docs, MIXING_TARGETS).where("mix_drawn").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

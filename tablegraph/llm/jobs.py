@@ -28,9 +28,6 @@ MIXING_TARGETS = {
     "mix_topic": {f"topic{k}": 1 / source_mixing.TOPICS for k in range(source_mixing.TOPICS)},
 }
 
-#: Share of all tokens that the mixed corpus keeps.
-MIXING_SHARE = 0.5
-
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
@@ -102,6 +99,6 @@ def passages_seen_elsewhere(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance to be drawn for the target mix, and whether it is."""
-    mixed = source_mixing.mix(corpus_table(spark, data_dir, "documents"), MIXING_TARGETS, MIXING_SHARE)
+    mixed = source_mixing.mix(corpus_table(spark, data_dir, "documents"), MIXING_TARGETS)
     return mixed.select("doc_id", "source", "lang", F.col("mix_topic").alias("topic"), F.col("mix_tokens").alias("tokens"),
                         F.col("mix_probability").alias("probability"), F.col("mix_drawn").alias("drawn"))

@@ -2,7 +2,8 @@
 
 Token counts are summed over cells, one for each combination of source, language and topic.
 Iterative proportional fitting (raking) scales the cells until every marginal has its target
-share.  A document is then drawn with the probability of its cell.
+share.  A document is then drawn with the probability of its cell, and as many are drawn as
+the targets allow: a corpus that meets them is kept whole.
 
 Only categories that the targets name have cells of their own; all others of a dimension are
 pooled and take the share that is left.  The number of cells is thus set by the targets and
@@ -64,24 +65,56 @@ def rake(counts: np.ndarray, shares: list[np.ndarray], tolerance: float = 1e-9)
         before = change
 
 
-def keep_probabilities(counts: np.ndarray, raked: np.ndarray, share: float) -> np.ndarray:
-    """For each cell, the probability that makes the sample follow ``raked`` and hold ``share`` of all tokens.
+def scale_whole(chance: np.ndarray, counts: np.ndarray, goals: np.ndarray) -> np.ndarray:
+    """For each row, the factor on ``chance`` with which the row keeps its goal of ``counts``, no cell more than once."""
+    order = np.argsort(-chance, axis=1)
+    u, c = (np.take_along_axis(x, order, axis=1) for x in (chance, counts))
+    whole, part = np.cumsum(c, axis=1) - c, np.cumsum((c * u)[:, ::-1], axis=1)[:, ::-1]
+    factor = np.divide(goals[:, None] - whole, part, out=np.zeros_like(u), where=part > 0)
+    fits = (part > 0) & (u * factor <= 1)
+    least = np.where(c * u > 0, u, np.inf).min(axis=1)
+    return np.where(fits.any(axis=1), factor[np.arange(len(u)), fits.argmax(axis=1)], 1 / least)
 
-    No document is drawn twice: a cell that would need more than it has is kept whole.
+
+def keep_probabilities(counts: np.ndarray, raked: np.ndarray, share: float = 1.0) -> np.ndarray:
+    """For each cell, the probability that gives the largest sample with the marginals of ``raked``, up to ``share`` of all tokens.
+
+    No document is drawn twice.  Where a cell would need more than it has, it is kept whole and
+    other cells of its categories make up for it.
     """
-    want = np.divide(raked, counts / counts.sum(), out=np.zeros_like(raked), where=counts > 0)
-    low, high = 0.0, 1 / max(want[want > 0].min(), 1e-12) if (want > 0).any() else 1.0
-    for _ in range(100):
-        scale = (low + high) / 2
-        low, high = (scale, high) if (np.minimum(1, scale * want) * counts).sum() < share * counts.sum() else (low, scale)
-    return np.minimum(1, high * want)
+    counts = counts / counts.sum()
+    start = np.divide(raked, counts, out=np.zeros_like(raked), where=counts > 0)
+    rows = [lambda x, k=k: np.moveaxis(x, k, 0).reshape(x.shape[k], -1) for k in range(counts.ndim)]
+    goals = [row(raked).sum(axis=1) for row in rows]
+
+    def sample(size: float) -> np.ndarray | None:
+        chance, before = size * start, np.inf
+        while True:
+            kept = counts * np.minimum(1, chance)
+            change = max(float(np.abs(row(kept).sum(axis=1) - size * goal).max()) for row, goal in zip(rows, goals))
+            if change < 1e-5 * size:
+                return np.minimum(1, chance)
+            if change > before * (1 - 1e-3):
+                return None
+            before = change
+            for k, (row, goal) in enumerate(zip(rows, goals)):
+                chance = chance * scale_whole(row(chance), row(counts), size * goal).reshape([-1 if j == k else 1 for j in range(counts.ndim)])
+
+    low = min(share, 1 / start.max())
+    high = min([share, *(float((row(counts).sum(axis=1)[goal > 0] / goal[goal > 0]).min()) for row, goal in zip(rows, goals))])
+    best, size = low * start, high
+    while high - low > 1e-4 * high:
+        found = sample(size)
+        low, high, best = (low, size, best) if found is None else (size, high, found)
+        size = (low + high) / 2
+    return best
 
 
 def pooled(column: Column, named: Mapping[str, float]) -> Column:
     return F.when(column.isin(*named), column).otherwise(F.lit(OTHER))
 
 
-def sampling_probability(docs: DataFrame, targets: Targets, tokens: str, share: float) -> Column:
+def sampling_probability(docs: DataFrame, targets: Targets, tokens: str, share: float = 1.0) -> Column:
     """The probability with which each row of ``docs`` is drawn.
 
     ``targets`` maps columns of ``docs`` to shares of tokens by category; null counts as an
@@ -105,10 +138,11 @@ def drawn(probability: Column, *identity: Column | str, seed: int = 0) -> Column
     return F.pmod(F.xxhash64(*identity, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40) < probability
 
 
-def mix(docs: DataFrame, targets: Targets, share: float, text_column: str = "text") -> DataFrame:
+def mix(docs: DataFrame, targets: Targets, share: float = 1.0, text_column: str = "text") -> DataFrame:
     """``docs`` with the columns mix_tokens, mix_topic, mix_probability and mix_drawn.
 
-    ``targets`` names columns of ``docs`` or ``mix_topic``.  Rows that repeat all their values
+    ``targets`` names columns of ``docs`` or ``mix_topic``.  The sample is as large as the targets
+    allow, up to ``share`` of all tokens.  Rows that repeat all their values
     are drawn or left together.
     """
     profile = F.pandas_udf(text_profile, "tokens long, topic string")

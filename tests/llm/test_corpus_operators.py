@@ -217,6 +217,16 @@ def test_mixing_meets_its_targets(spark):
     assert source_mixing.mix(docs.limit(0), targets, 0.4).count() == 0
 
 
+def test_mixing_drops_only_what_the_targets_require():
+    shares = [np.array([0.2, 0.8]), np.array([0.5, 0.3, 0.2])]
+    even = 1000 * np.outer(*shares)
+    assert np.allclose(source_mixing.keep_probabilities(even, source_mixing.rake(even, shares)), 1)
+    rare = np.array([[30.0, 5, 15], [400, 350, 200]])
+    kept = rare * source_mixing.keep_probabilities(rare, source_mixing.rake(rare, shares))
+    assert (kept <= rare).all() and abs(kept.sum() - 250) < 0.1
+    assert all(np.allclose(kept.sum(axis=1 - k) / kept.sum(), share, atol=1e-4) for k, share in enumerate(shares))
+
+
 def test_toxicity_is_learned_from_examples_and_unlabelled_text(spark):
     """The insult words are made up for the test."""
     share_code(spark)
