@@ -1,14 +1,14 @@
 """Jobs over the provider directory: cleaning, profiles and the two provider graphs.
 
 Each job takes a SparkSession and the folder holding the directory tables
-(``provider_records.parquet``, ``provider_lines.parquet``, ``hospital_registry.parquet``)
+(``provider_records.parquet``, ``provider_lines.parquet``, ``provider_releases.parquet``, ``hospital_registry.parquet``)
 and returns a DataFrame.  Jobs that store a table write it below the shared
 checkpoint folder and return the stored copy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablegraph.functions import parse_id, parse_number
@@ -242,6 +242,35 @@ def group_member_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def group_practice_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release and group id: its physicians, and how many joined and departed since the release before.
+
+    Each membership counts for its own release and as the past of the next one, so a group that
+    lost everyone still has a row.  The first release has none.
+    """
+    releases = read_table(spark, data_dir, "provider_releases")
+    # One row per release; a window over this handful of rows finds its neighbours.
+    order = Window.orderBy("month")
+    months = releases.select(F.col("release_month").alias("month")).where("month is not null").distinct().select(
+        "month", F.lag("month").over(order).alias("past"), F.lead("month").over(order).alias("next"))
+    members = cleaning.blank_nulls(releases, ["credential", "primary_specialty"]).where(physician_rule()).select(
+        F.col("release_month").alias("month"), parse_id("group_pac_id").alias("group_id"), parse_id("npi").alias("npi_id")
+    ).where("group_id is not null and npi_id is not null")
+    sides = F.array(
+        F.struct(F.when(F.col("past").isNotNull(), F.col("month")).alias("release_month"), F.lit(True).alias("now")),
+        F.struct(F.col("next").alias("release_month"), F.lit(False).alias("now")),
+    )
+    compared = (
+        members.distinct().join(F.broadcast(months), "month").select("group_id", "npi_id", F.inline(sides)).where("release_month is not null")
+        .groupBy("release_month", "group_id", "npi_id").agg(F.bool_or("now").alias("now"), F.bool_or(~F.col("now")).alias("before"))
+    )
+    return compared.groupBy("release_month", "group_id").agg(
+        F.count_if("now").alias("members"),
+        F.count_if(F.col("now") & ~F.col("before")).alias("joined"),
+        F.count_if(F.col("before") & ~F.col("now")).alias("departed"),
+    )
+
+
 # ---------------------------------------------------------------- graph algorithms
 
 
