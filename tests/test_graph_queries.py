@@ -128,3 +128,13 @@ def test_page_rank_report_rows(spark, folder, brute):
     means = spark.createDataFrame([(r.value,) for r in rows], "v string").select(
         F.coalesce(parse_number("v"), F.lit(0.0))).collect()
     assert [m[0] for m in means] == [r.mean for r in rows]
+
+
+def test_group_practice_churn_between_releases(spark, scratch):
+    """Made-up releases, one month apart or more: a group that loses everyone, a move, a repeated row and an id without its zero."""
+    rows = [("2025-08", "1", "042", "MD"), ("2025-08", "2", "042", "MD"), ("2025-08", "3", "7", None), ("2025-08", "4", "7", "NP"),
+            ("2025-11", "1", "42", "MD"), ("2025-11", "1", "42", "MD"), ("2025-11", "3", "42", ""), ("2025-12", "2", "7", "DO")]
+    named = spark.createDataFrame(rows, "release_month string, npi string, group_pac_id string, credential string")
+    named.selectExpr("*", "'' AS primary_specialty").write.parquet(f"{scratch}/provider_releases.parquet")
+    got = providers.group_practice_churn(spark, scratch).collect()
+    assert sorted(map(tuple, got)) == [("2025-11", 7, 0, 0, 1), ("2025-11", 42, 2, 1, 1), ("2025-12", 7, 1, 1, 0), ("2025-12", 42, 0, 0, 2)]

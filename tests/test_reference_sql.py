@@ -36,6 +36,7 @@ ODD_CHECKS = [
     "group_practice_edges", "hospital_edges", "vertex_id_collisions", "group_member_count_check",
     "hospital_affiliation_unknown_ccn", "csv_scan", "csv_drop_header_rows", "csv_ragged_line_quarantine",
     "provider_lines_load", "hospital_registry_profile", "orders_column_profile", "hospital_vertex_property_conflicts",
+    "group_practice_churn",
 ]
 
 
