@@ -5,19 +5,23 @@ The share of toxic text in the corpus (the prior) tells how much of the unlabell
 positive; subtracting that part leaves the risk on negatives, which must not fall below
 zero (non-negative positive-unlabelled learning, Kiryo et al., 2017).
 
-A text is the set of its words' beginnings, hashed into bins.  Counts over the whole
-corpus choose the bins that toxic examples use far more often than other text.
+A text is the set of its words and their beginnings, hashed into bins; in scripts without
+spaces, short runs of characters take the place of words.  Counts over the whole corpus
+choose the bins that toxic examples use far more often than other text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablegraph.llm.text_hashes import mix
 from tablegraph.session import cut_lineage
 
 BINS_LOG2 = 20
@@ -37,25 +41,65 @@ TOXIC_SAMPLE, UNLABELLED_SAMPLE = 20_000, 60_000
 LOWER = np.arange(256, dtype=np.uint64)
 LOWER[65:91] += np.uint64(32)
 
-#: Bytes of words: digits, letters and all beyond ASCII.
-LETTER = np.zeros(256, bool)
-LETTER[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
+#: Kinds of characters: between words, in words, and in runs that no space divides into words.
+BETWEEN, IN_WORD, IN_RUN = range(3)
+
+#: Scripts written without spaces: Thai to Myanmar, Khmer, Tai, kana, Bopomofo, Han.
+UNSPACED = [(0xE00, 0x10A0), (0x1780, 0x1800), (0x1950, 0x19E0), (0x1A20, 0x1AB0), (0x3005, 0x3008), (0x3040, 0x3130), (0x31A0, 0x31C0), (0x31F0, 0x3200),
+            (0x3400, 0x4DC0), (0x4E00, 0xA000), (0xA9E0, 0xAA00), (0xAA60, 0xAAE0), (0xF900, 0xFB00), (0xFF66, 0xFFA0), (0x1AFF0, 0x1B170), (0x20000, 0x40000)]
 
 Model = tuple[np.ndarray, np.ndarray, float]
 
 
+@cache
+def character_kinds() -> np.ndarray:
+    """The kind of each code point.  Symbols beyond ASCII, such as emoji, need no space around them either."""
+    categories = np.array([category(chr(i)) for i in range(0x110000)])
+    kinds = np.full(len(categories), IN_WORD, np.uint8)
+    for low, high in UNSPACED:
+        kinds[low:high] = IN_RUN
+    kinds[categories == "So"] = IN_RUN
+    kinds[np.isin(categories.astype("U1"), ["P", "Z"]) | (categories == "Cc")] = BETWEEN
+    kinds[:128] = [IN_WORD if chr(i).isalnum() else BETWEEN for i in range(128)]
+    return kinds
+
+
 def text_bins(text: str | None) -> np.ndarray:
-    """The distinct bins of a text: its words' first 4, 6 and 8 bytes, A-Z lower-cased."""
-    data = LOWER[np.frombuffer((text or "").encode(), np.uint8)]
-    edges = np.flatnonzero(np.diff(LETTER[data.astype(np.uint8)], prepend=False, append=False))
+    """The distinct bins of a text, A-Z lower-cased.
+
+    They stand for its words' first 4, 6 and 8 bytes, for each longer word as a whole and, where
+    no spaces divide words, for every run of one to three characters.
+    """
+    text = text or ""
+    data = LOWER[np.frombuffer(text.encode(), np.uint8)]
+    parts = []
+    if text.isascii():
+        kinds = character_kinds()[data]
+    else:
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        kinds = character_kinds()[points]
+        run, inside = points, kinds == IN_RUN
+        if inside.any():
+            for n in range(1, 4):
+                parts.append(mix(run[inside]))
+                run, inside = run[:-1] << np.uint64(21) | points[n:], inside[:-1] & (kinds[n:] == IN_RUN)
+        kinds = np.repeat(kinds, 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))
+    edges = np.flatnonzero(np.diff(kinds == IN_WORD, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
     word = np.zeros(len(starts), np.uint64)
     for i in range(8):
         inside = starts + i < ends
         word <<= np.uint64(8)
         word[inside] |= data[starts[inside] + i]
-    stems = np.concatenate([word >> np.uint64(32), word >> np.uint64(16) << np.uint64(1), word])
-    return np.unique((stems * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BINS_LOG2)).astype(np.int64))
+    parts += [word >> np.uint64(32), word >> np.uint64(16) << np.uint64(1), word]
+    sizes = ends - starts
+    if (long := sizes > 8).any():
+        sizes = sizes[long]
+        first = np.cumsum(sizes) - sizes
+        place = np.arange(sizes.sum()) - np.repeat(first, sizes)
+        letters = data[np.repeat(starts[long], sizes) + place]
+        parts.append(np.add.reduceat(mix(place.astype(np.uint64) << np.uint64(8) | letters), first))
+    return np.unique((np.concatenate(parts) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BINS_LOG2)).astype(np.int64))
 
 
 def bin_counts(texts: DataFrame, name: str) -> DataFrame:

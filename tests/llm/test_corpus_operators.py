@@ -242,6 +242,24 @@ def test_toxicity_is_learned_from_examples_and_unlabelled_text(spark):
     assert 0 <= got[9999] < 0.5
 
 
+@pytest.mark.parametrize("insults, letters, gap", [
+    (["甲乙丙丁", "戊己庚辛"], [chr(0x5000 + i) for i in range(400)], ""),
+    (["understandzorg", "understandblug"], [f"understand{w} " for w in WORDS[:400]], " "),
+])
+def test_toxicity_reads_whole_words_and_unspaced_text(spark, insults, letters, gap):
+    """The insults are made up for the test: characters inside unspaced text, and words that differ from others only at their end."""
+    share_code(spark)
+    rng = random.Random(10)
+    toxic = [i % 8 == 0 for i in range(1600)]
+    texts = ["".join(rng.choices(letters, k=30)) + gap + (rng.choice(insults) + gap if t else "") + "".join(rng.choices(letters, k=30)) for t in toxic]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic) if i % 5 < 2], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels)
+    got = {r.doc_id: r.s for r in docs.select("doc_id", toxicity.score(F.col("text"), model).alias("s")).collect()}
+    unseen = [i for i in range(1600) if i % 5 >= 2]
+    assert sum((got[i] >= 0.5) == toxic[i] for i in unseen) >= 0.97 * len(unseen)
+
+
 def test_url_verdicts(spark):
     rules = [url_trust.Rule("allow", "org", "/"), url_trust.Rule("block", "bad.org", "/x")]
     link = '<a href="http://{}/">'
