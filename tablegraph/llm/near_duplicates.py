@@ -52,6 +52,11 @@ def band_keys(found: np.ndarray) -> np.ndarray:
     return mix(pairs[:, 0] * np.uint64(3) + mix(pairs[:, 1]) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def digest(found: np.ndarray) -> tuple[int, int, int]:
+    """The size of a set of shingles and 128 bits that tell it from others."""
+    return len(found), int(found.sum(dtype=np.uint64).view(np.int64)), int(mix(found ^ np.uint64(BANDS)).sum(dtype=np.uint64).view(np.int64))
+
+
 def fingerprints(docs: DataFrame, id_column: str, text_column: str, size: int) -> DataFrame:
     """id, n (distinct shingles), a and b (a 128-bit digest of the set) and keys."""
 
@@ -60,9 +65,8 @@ def fingerprints(docs: DataFrame, id_column: str, text_column: str, size: int) -
             n, a, b, keys = [], [], [], []
             for words in word_hashes(batch.column(1)):
                 found = np.unique(shingles(words, size))
-                n.append(len(found))
-                a.append(int(found.sum(dtype=np.uint64).view(np.int64)))
-                b.append(int(mix(found ^ np.uint64(BANDS)).sum(dtype=np.uint64).view(np.int64)))
+                for column, value in zip((n, a, b), digest(found)):
+                    column.append(value)
                 keys.append(band_keys(found) if len(found) else found.view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()),
                                               pa.array(keys, pa.list_(pa.int64()))], ["id", "n", "a", "b", "keys"])
@@ -71,14 +75,16 @@ def fingerprints(docs: DataFrame, id_column: str, text_column: str, size: int) -
 
 
 def shingle_sets(docs: DataFrame, id_column: str, text_column: str, size: int) -> DataFrame:
-    """id and shingles, the sorted set as 64-bit values."""
+    """doc, the digest n, a and b as in fingerprints, and shingles, the sorted set as 64-bit values."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(shingles(w, size)).tobytes() for w in word_hashes(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "shingles"])
+            sets = [np.unique(shingles(w, size)) for w in word_hashes(batch.column(1))]
+            digests = np.array([digest(found) for found in sets], np.int64).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, digests.T.copy()), pa.array([found.tobytes() for found in sets], pa.binary())],
+                                             ["doc", "n", "a", "b", "shingles"])
 
-    return docs.select(docs[id_column].cast("long"), docs[text_column]).mapInArrow(run, "id long, shingles binary")
+    return docs.select(docs[id_column].cast("long"), docs[text_column]).mapInArrow(run, "doc long, n long, a long, b long, shingles binary")
 
 
 class Forest:
@@ -228,13 +234,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     prints = cut_lineage(fingerprints(docs, id_column, text_column, size), "fingerprints")
     full = prints.where("n > 0 and id is not null")
-    classes = cut_lineage(full.groupBy("a", "b", "n").agg(F.min("id").alias("id"), F.any_value("keys").alias("keys")), "text_classes")
+    # Classes have numbers of their own as ids, since one document id may stand in several; doc is the smallest in each.
+    classes = cut_lineage(full.groupBy("a", "b", "n").agg(F.min("id").alias("doc"), F.any_value("keys").alias("keys")).withColumn(
+        "id", F.monotonically_increasing_id()), "text_classes")
     keys = classes.select("id", "n", F.col("id").alias("label"), F.explode("keys").alias("key"))
     shared = cut_lineage(mixed_keys(keys), "shared_keys")
     meeting = cut_lineage(keys.join(shared.select("key"), "key", "left_semi").select("id", "n", "key"), "meeting_classes")
-    wanted = meeting.select("id").distinct()
-    texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).join(wanted, "id", "left_semi")
-    sets = cut_lineage(shingle_sets(texts, "id", "text", size).dropDuplicates(["id"]), "shingle_sets")
+    wanted = cut_lineage(classes.select("doc", "n", "a", "b", "id").join(meeting.select("id").distinct(), "id", "left_semi"), "wanted_classes")
+    texts = docs.select(docs[id_column].cast("long").alias("doc"), docs[text_column].alias("text")).join(wanted, "doc", "left_semi")
+    one = ["doc", "n", "a", "b"]
+    sets = cut_lineage(shingle_sets(texts, "doc", "text", size).dropDuplicates(one).join(wanted, one).select("id", "shingles"), "shingle_sets")
     links, labels = None, None
     first = classes.select(F.explode(F.slice("keys", 1, FIRST_BANDS)).alias("key")).distinct()
     for step in (meeting.join(first, "key", "left_semi"), meeting):
@@ -247,7 +256,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         found = cut_lineage(links_in_cells(cells.join(sets, "id"), percent), "links")
         links = found if links is None else links.unionByName(found)
         labels = cut_lineage(star_labels(links).select("id", F.col("cluster_id").alias("label")), "components")
-    named = cut_lineage(classes.select("a", "b", "n", "id").join(labels, "id", "left").select(
-        "a", "b", "n", F.coalesce("label", "id").alias("label")), "class_components")
+    members = cut_lineage(classes.select("a", "b", "n", "doc", "id").join(labels, "id", "left").select(
+        "a", "b", "n", "doc", F.coalesce("label", "id").alias("component")), "class_components")
+    # Stored first, so that adaptive execution can split a component of very many classes.
+    least = cut_lineage(members.groupBy("component").agg(F.min("doc").alias("label")), "smallest_ids")
+    named = cut_lineage(members.join(least, "component").select("a", "b", "n", "label"), "class_labels")
     return prints.drop("keys").join(named, ["a", "b", "n"], "left").select(
         "id", F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("label", "id")).alias("component_id"))

@@ -57,6 +57,16 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_compare_every_text_of_an_id(spark):
+    """The id 9 stands with three texts; two of them have a near copy each."""
+    share_code(spark)
+    rng = random.Random(11)
+    x, y = prose(rng, 80), prose(rng, 90)
+    rows = [(9, x), (9, y), (9, prose(rng, 70)), (5, f"{x} end"), (4, f"{y} end"), (12, f"{y} stop")]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.id, r.n_shingles, r.component_id) for r in got) == [(4, 87, 4), (5, 77, 5), (9, 66, 9), (9, 76, 5), (9, 86, 4), (12, 87, 4)]
+
+
 def test_exact_duplicates_and_a_second_batch(spark, docs):
     index = exact_duplicates.new_index(spark)
     got = index.add(docs).collect()
