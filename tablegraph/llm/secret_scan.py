@@ -20,19 +20,22 @@ class Rule(NamedTuple):
     """Text that matches ``lead`` then ``secret``, where the secret has at least ``least`` bytes.
 
     Letters of the lead match in either case.  A match that is too short is passed over whole.
+    Where ``tail`` follows the secret, the match includes it.
     """
 
     kind: str
     lead: str
     secret: str
     least: int = 1
+    tail: str = ""
 
 
 RULES = [
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", "[A-Za-z0-9+/_.=-]+", 8),
     Rule("access", "", "AKIA[A-Z0-9]+", 16),
     Rule("hex", "", "[0-9a-f]{32,}", 32),
-    Rule("private_key", "", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # The whole key up to its END line; the BEGIN line alone if none follows before other dashes of that kind.
+    Rule("private_key", "", "-----BEGIN [A-Z ]*PRIVATE KEY-----", tail="([^-]|-{1,4}[^-])*-----END [A-Z ]*PRIVATE KEY-----"),
     Rule("web_token", "", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
 ]
 
@@ -47,7 +50,8 @@ class Scanner:
         leads = [parse(r.lead, either_case=True) for r in rules]
         whole = [("all", [lead, parse(r.secret)]) for lead, r in zip(leads, rules)]
         self.all = Automaton(whole, anywhere=True)
-        self.single = [(Automaton([backwards(w)], False), Automaton([w], False), Automaton([lead], False)) for w, lead in zip(whole, leads)]
+        tails = [("repeat", parse(r.tail), 0, 1) for r in rules]
+        self.single = [(Automaton([backwards(w)], False), Automaton([("all", [w, tail])], False), Automaton([lead], False)) for w, lead, tail in zip(whole, leads, tails)]
         self.unpacked: tuple | None = None
 
     def __getstate__(self) -> dict:

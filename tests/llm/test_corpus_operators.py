@@ -148,6 +148,15 @@ def test_secrets_equal_regular_expressions(spark):
         assert scanner.spans(t) == sorted(want)
 
 
+def test_private_keys_are_found_whole():
+    """The keys are made up for the test."""
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    key = f"{begin}\nDEK-Info: DES-EDE3-CBC,00\n\nQUJD/+x\nREVG==\n{end}"
+    scanner = secret_scan.Scanner([r for r in secret_scan.RULES if r.kind == "private_key"])
+    text = f"é {key} and {begin} cut off, {key}\n{begin}\nQUJD"
+    assert [text[a:b] for a, _, b in scanner.spans(text)] == [key, begin, key, begin]
+
+
 def test_nearest_vectors_find_most_and_rank_exactly(spark):
     share_code(spark)
     rng = np.random.default_rng(3)
