@@ -25,8 +25,8 @@ from tablegraph.session import cut_lineage
 #: Pivots, and how many of the nearest represent a vector.
 PIVOTS, PREFIX = 128, 32
 
-#: Share of a shard's vectors that are ranked by the exact product.
-RERANKED = 0.3
+#: Share of a shard's vectors that are ranked by the exact product, and how many are at least.
+RERANKED, LEAST_RERANKED = 0.3, 500
 
 #: Distinct vectors in a shard, and queries in a block.
 SHARD_ROWS, BLOCK_ROWS = 8_192, 4_096
@@ -49,7 +49,7 @@ class InvertedFiles:
 
     def search(self, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, rows and inner products of the best ``k`` found and of all that tie with the last."""
-        ranked = min(len(self.vectors), max(k, int(np.ceil(RERANKED * len(self.vectors)))))
+        ranked = min(len(self.vectors), max(k, LEAST_RERANKED, int(np.ceil(RERANKED * len(self.vectors)))))
         for query, pivots in zip(queries, self.nearest_pivots(queries)):
             # A pivot that one side lacks counts as standing at the end; only shared ones bring the distance down.
             closeness = np.zeros(len(self.vectors), np.int32)

@@ -157,6 +157,15 @@ def test_private_keys_are_found_whole():
     assert [text[a:b] for a, _, b in scanner.spans(text)] == [key, begin, key, begin]
 
 
+def test_nearest_of_few_vectors_are_exact(spark):
+    share_code(spark)
+    vectors = np.random.default_rng(12).normal(size=(60, 16))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.rank): r.vec_id for r in nearest_vectors.nearest(rows, F.lit(True)).collect()}
+    want = {q: [i for i in np.argsort(-(vectors @ vectors[q])).tolist() if i != q][:20] for q in range(60)}
+    assert got == {(q, k): i for q, found in want.items() for k, i in enumerate(found, 1)}
+
+
 def test_nearest_vectors_find_most_and_rank_exactly(spark):
     share_code(spark)
     rng = np.random.default_rng(3)
