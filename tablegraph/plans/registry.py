@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablegraph.functions import parse_id
 from tablegraph.operators import profile
 from tablegraph.plans.provider_schema import CCN_SLOTS
-from tablegraph.plans.providers import TOP_VALUES, records
-from tablegraph.session import read_table
+from tablegraph.plans.providers import TOP_VALUES, cleaned, records
+from tablegraph.session import cut_lineage, read_table
 
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +51,63 @@ def hospital_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospital_registry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of the seven registry columns, typed cells read as text."""
     return profile.profile(registry(spark, data_dir), TOP_VALUES)
+
+
+def match_affiliations(pairs: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Link (ccn, lbn, pairs) to hospitals (ccn, hospital_name): adds method and registry_ccn.
+
+    A known ccn links by 'id'.  Other pairs link by 'name', regardless of case and outer
+    spaces, to the hospital of that name whose ccn is the fewest edits away; with several
+    at the same distance the pair is 'ambiguous', and without any the method is 'none'.
+    """
+
+    def name(c: str):
+        return F.nullif(F.upper(F.trim(F.col(c))), F.lit(""))
+
+    known = hospitals.select(F.col("ccn").alias("known")).distinct()
+    named = hospitals.select(F.col("ccn").alias("candidate"), name("hospital_name").alias("name")).distinct()
+    marked = pairs.join(known, pairs["ccn"] == known["known"], "left").withColumn("name", F.when(F.col("known").isNull(), name("lbn")))
+    key = ["ccn", "lbn", "pairs", "known"]
+    # First the candidates at each distance, then the nearest of them.
+    near = marked.join(named, "name", "left").groupBy(*key, F.levenshtein("ccn", "candidate").alias("edits")).agg(
+        F.count("candidate").alias("hospitals"), F.min("candidate").alias("candidate"))
+    best = near.groupBy(*key).agg(F.min(F.struct("edits", "hospitals", "candidate")).alias("best"))
+    method = (
+        F.when(F.col("known").isNotNull(), "id").when(F.col("best.hospitals") == 0, "none")
+        .when(F.col("best.hospitals") == 1, "name").otherwise("ambiguous")
+    )
+    linked = F.when(method == "id", F.col("known")).when(method == "name", F.col("best.candidate"))
+    return best.select("ccn", "lbn", "pairs", method.alias("method"), linked.alias("registry_ccn"))
+
+
+def hospital_affiliation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct affiliation (ccn, lbn) with its number of uses and the registry hospital it means."""
+    slots = F.array(*[F.struct(F.col(f"ccn_{n}").alias("ccn"), F.col(f"lbn_{n}").alias("lbn")) for n in CCN_SLOTS])
+    pairs = records(spark, data_dir).select(F.inline(slots)).where("ccn != '' or lbn != ''").groupBy("ccn", "lbn").agg(
+        F.count(F.lit(1)).alias("pairs"))
+    return match_affiliations(pairs, registry(spark, data_dir))
+
+
+def shared_members(memberships: DataFrame) -> DataFrame:
+    """The pairs of groups with common members, from (member, group_key) rows: a, b, shared, overlap.
+
+    Members of the same set of groups are counted together, and only the distinct sets are
+    turned into pairs.  A set becomes pairs row by row, never as one value.
+    """
+    sets = memberships.groupBy("member").agg(F.sort_array(F.collect_set("group_key")).alias("held")).groupBy("held").agg(
+        F.count(F.lit(1)).alias("members"))
+    sets = cut_lineage(sets, "group_sets")
+    sizes = cut_lineage(sets.select(F.explode("held").alias("group_key"), "members").groupBy("group_key").agg(F.sum("members").alias("size")), "group_sizes")
+    first = sets.where(F.size("held") > 1).select("members", "held", F.posexplode("held").alias("place", "a"))
+    pairs = first.select("members", "a", F.explode(F.slice("held", F.col("place") + 2, F.size("held"))).alias("b"))
+    shared = pairs.groupBy("a", "b").agg(F.sum("members").alias("shared"))
+    sized = shared.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
+    return sized.select("a", "b", "shared", (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("overlap"))
+
+
+def hospital_shared_physicians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which registry hospitals share physicians, how many, and their share of the physicians of both."""
+    slots = F.array(*[f"ccn_{n}" for n in CCN_SLOTS])
+    used = cleaned(spark, data_dir).select(parse_id("npi").alias("member"), F.explode(slots).alias("ccn")).where("member is not null")
+    members = used.join(registry(spark, data_dir).select("ccn").distinct(), "ccn").select("member", F.col("ccn").alias("group_key"))
+    return shared_members(members).withColumnsRenamed({"a": "ccn_a", "b": "ccn_b"})

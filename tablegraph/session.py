@@ -9,9 +9,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: The folder of the job that is running, if its working files go when it ends.
+_JOB_FOLDER: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, set on the Spark context as well."""
@@ -32,7 +38,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique path below the checkpoint folder for one job's own files."""
-    return "/".join([checkpoint_root(spark), "tablegraph", *parts, uuid.uuid4().hex])
+    return "/".join([_JOB_FOLDER.get() or f"{checkpoint_root(spark)}/tablegraph", *parts, uuid.uuid4().hex])
+
+
+@contextmanager
+def working_files(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder for everything a job keeps while it runs; it is removed when the job ends.
+
+    Inside, every ``scratch_path`` and ``cut_lineage`` lies in this folder, so what the job
+    returns must have been stored elsewhere.
+    """
+    folder = scratch_path(spark, name)
+    token = _JOB_FOLDER.set(folder)
+    try:
+        yield folder
+    finally:
+        _JOB_FOLDER.reset(token)
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:

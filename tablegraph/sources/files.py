@@ -62,6 +62,12 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     return sorted(out)
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly below ``folder``, which need not exist."""
+    root, fs = _fs(spark, folder)
+    return sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()) if fs.exists(root) else []
+
+
 def in_one_task(body: DataFrame) -> DataFrame:
     """The lines of ``body`` in one partition, in the order of ``place``, however they were read."""
     return body.repartition(1).sortWithinPartitions("place").select("value")

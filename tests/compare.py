@@ -34,6 +34,8 @@ def _norm(v, digits: int):
         if math.isnan(v) or math.isinf(v):
             return str(v)
         return float(f"{v:.{digits}g}")
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(), digits)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
@@ -42,8 +44,6 @@ def _norm(v, digits: int):
         if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
     return v
 
 

@@ -3,10 +3,10 @@
 import pytest
 
 from compare import data_dir, diff, duckdb_rows
-from tablegraph.plans import directory_lines, other_tables, providers, registry, streams
+from tablegraph.plans import directory_lines, other_tables, physicians, providers, registry, releases, streams
 from tablegraph.plans.reference_sql import available, reference_sql
 
-MODULES = (providers, directory_lines, registry, streams, other_tables)
+MODULES = (providers, directory_lines, registry, streams, other_tables, physicians, releases)
 
 
 def job(name):
@@ -36,7 +36,8 @@ ODD_CHECKS = [
     "group_practice_edges", "hospital_edges", "vertex_id_collisions", "group_member_count_check",
     "hospital_affiliation_unknown_ccn", "csv_scan", "csv_drop_header_rows", "csv_ragged_line_quarantine",
     "provider_lines_load", "hospital_registry_profile", "orders_column_profile", "hospital_vertex_property_conflicts",
-    "group_practice_churn",
+    "group_practice_churn", "provider_history", "hospital_affiliation_repair", "hospital_shared_physicians", "physician_directory",
+    "group_practice_page_rank_trend", "group_practice_component_updates",
 ]
 
 
