@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegraph.llm import exact_duplicates, near_duplicates, repeated_passages, secret_scan, sequence_packing, source_mixing, token_files, toxicity, url_trust
+from tablegraph.llm import bpe_transducer, exact_duplicates, near_duplicates, phrase_counts, repeated_passages, secret_scan, sequence_packing, source_mixing, token_files, toxicity, url_trust, whitening
 from tablegraph.llm import nearest_vectors as vector_search
 from tablegraph.llm.tokenization import vocabulary_file
 from tablegraph.llm.url_trust import Rule
@@ -102,3 +102,26 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = source_mixing.mix(corpus_table(spark, data_dir, "documents"), MIXING_TARGETS)
     return mixed.select("doc_id", "source", "lang", F.col("mix_topic").alias("topic"), F.col("mix_tokens").alias("tokens"),
                         F.col("mix_probability").alias("probability"), F.col("mix_drawn").alias("drawn"))
+
+
+def byte_level_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token count, with digests of its ids and of the text decoded from them."""
+    vocabulary = vocabulary_file("byte_bpe_multi_50k.tiktoken")
+    encoded = bpe_transducer.encode(corpus_table(spark, data_dir, "documents"), vocabulary)
+    decoded = bpe_transducer.decode(encoded, vocabulary)
+    return decoded.select(F.col("id").alias("doc_id"), (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the four strongest components of all, one row a component."""
+    white = whitening.whiten(corpus_table(spark, data_dir, "embeddings"), components=4)
+    shares = F.array(*[F.lit(s) for s in white.explained]).cast("array<double>")
+    rows = white.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(white.n).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(shares, "place").alias("explained"), F.lit(white.identity_error).alias("identity_error"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrase_counts.collocations(corpus_table(spark, data_dir, "documents"))
