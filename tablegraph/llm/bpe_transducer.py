@@ -30,14 +30,14 @@ from pyspark.sql import DataFrame
 from tablegraph.llm.recent_words import RecentWords
 from tablegraph.llm.tokenization import SPACE_RUNS
 
-#: Moves that a worker keeps, about 200 bytes each.
-MOVES_KEPT = 600_000
+#: Moves that a worker keeps, about 600 bytes each with their states.
+MOVES_KEPT = 400_000
 
 #: Pairs of neighbours whose verdict a worker keeps.
 PAIRS_KEPT = 200_000
 
 #: Words whose ids a worker keeps, so that it runs the machine on new ones only.
-WORDS_KEPT = 300_000
+WORDS_KEPT = 200_000
 
 #: Marks that often follow a word, each a piece of its own.
 MARKS = tuple(".,;:!?")
@@ -199,9 +199,8 @@ class Encoder:
         words = [first, *[" " + w for w in rest]]
         found = self.known.find(words)
         if None in found:
-            new = {w: self._word(w) for w, ids in zip(words, found) if ids is None}
-            self.known.learn(new)
-            found = [new[w] if ids is None else ids for w, ids in zip(words, found)]
+            self.known.learn({w: self._word(w) for w in self.known.unknown(words)})
+            found = self.known.find(words)
         return b"".join(found)
 
     def _word(self, word: str) -> bytes:
@@ -238,6 +237,11 @@ class Decoder:
             self.characters.reset()
         return text
 
+    def text(self, ids: bytes, step: int = 4096) -> str:
+        """The text of unsigned 32-bit little-endian ids, of which ``step`` are decoded at a time."""
+        found = np.frombuffer(ids, "<u4")
+        return "".join([*(self.feed(found[k : k + step].tolist()) for k in range(0, len(found), step)), self.feed([], last=True)])
+
 
 @cache
 def encoder(path: str, pattern: str) -> Encoder:
@@ -255,41 +259,39 @@ def token_bytes(path: str) -> list[bytes]:
     return out
 
 
-def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, decoded: bool = False, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The token ids of every text: id, token_ids (unsigned 32-bit, little-endian).
 
     ``vocabulary`` is a file of tokens and merge ranks.  A null or empty text has no ids.
     Repeated and null ids are encoded like any others, one row for each row of ``docs``.
+    With ``decoded`` the rows also have the text that ``decode`` would give, without the
+    cost of a second Python process beside the first.
     """
     pattern = piece_pattern()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        enc = encoder(vocabulary, pattern)
+        enc, decoder = encoder(vocabulary, pattern), Decoder(token_bytes(vocabulary))
         gc.disable()  # it would search the many states for garbage again and again
         try:
             for batch in batches:
                 for k in range(0, batch.num_rows, 500):
                     part = batch.slice(k, 500)
-                    ids = pa.array(map(enc.encode, part.column(1).to_pylist()), pa.binary())
-                    yield pa.RecordBatch.from_arrays([part.column(0), ids], ["id", "token_ids"])
+                    ids = [enc.encode(text.as_py()) for text in part.column(1)]
+                    out = {"id": part.column(0), "token_ids": pa.array(ids, pa.binary())}
+                    yield pa.RecordBatch.from_pydict(out | ({"text": pa.array(map(decoder.text, ids), pa.string())} if decoded else {}))
         finally:
             gc.enable()
 
-    return docs.select(docs[id_column].cast("long"), docs[text_column]).mapInArrow(run, "id long, token_ids binary")
+    return docs.select(docs[id_column].cast("long"), docs[text_column]).mapInArrow(run, "id long, token_ids binary" + ", text string" * decoded)
 
 
-def decode(encoded: DataFrame, vocabulary: str, step: int = 4096) -> DataFrame:
-    """Adds ``text`` to rows of ids as ``encode`` returns them; ``step`` ids are decoded at a time."""
+def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
+    """Adds ``text`` to rows of id and token_ids as ``encode`` returns them; null ids are no text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(token_bytes(vocabulary))
         for batch in batches:
-            texts = []
-            for ids in batch.column("token_ids"):
-                ids = np.frombuffer(ids.as_py() or b"", "<u4").tolist()
-                parts = [decoder.feed(ids[k : k + step]) for k in range(0, len(ids), step)]
-                texts.append("".join([*parts, decoder.feed([], last=True)]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
-
-    kept = encoded.select("id", "token_ids")
-    return kept.mapInArrow(run, "id long, token_ids binary, text string")
+            texts = [decoder.text(ids.as_py() or b"") for ids in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "token_ids", "text"])
+
+    return encoded.select("id", "token_ids").mapInArrow(run, "id long, token_ids binary, text string")

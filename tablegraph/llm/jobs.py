@@ -106,10 +106,8 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_level_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text decoded from them."""
-    vocabulary = vocabulary_file("byte_bpe_multi_50k.tiktoken")
-    encoded = bpe_transducer.encode(corpus_table(spark, data_dir, "documents"), vocabulary)
-    decoded = bpe_transducer.decode(encoded, vocabulary)
-    return decoded.select(F.col("id").alias("doc_id"), (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+    tokens = bpe_transducer.encode(corpus_table(spark, data_dir, "documents"), vocabulary_file("byte_bpe_multi_50k.tiktoken"), decoded=True)
+    return tokens.select(F.col("id").alias("doc_id"), (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 

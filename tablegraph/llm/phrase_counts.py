@@ -40,11 +40,11 @@ LONGEST = 4
 class Limits:
     """What bounds the memory of a task and of the driver; results don't depend on it."""
 
-    block_bytes: int = 12_000_000  #: text counted together
+    block_bytes: int = 4_000_000  #: text counted together
     filter_bits: int = 1 << 27  #: size of the map of frequent words and pairs, a power of two
-    range_phrases: int = 2_000_000  #: phrases in one range, before the counts of the shards are added up
+    range_phrases: int = 500_000  #: phrases in one range, before the counts of the shards are added up
     sample_step: int = 500  #: of so many sorted phrases, one is a sample for the cuts between ranges
-    task_lookups: int = 500_000  #: parts that one task looks up
+    task_lookups: int = 200_000  #: parts that one task looks up
 
 
 #: Signs that end a piece become full stops; letters are lower-cased beforehand.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 
 class RecentWords:
@@ -17,14 +17,20 @@ class RecentWords:
         self.newer: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def find(self, words: Sequence[str]) -> list[bytes | None]:
-        """The value of each word, None where it isn't known."""
-        found = list(map(self.newer.get, words))
-        if None in found and self.older:
-            for k, value in enumerate(found):
-                if value is None and (value := self.older.get(words[k])) is not None:
-                    self.newer[words[k]] = found[k] = value
-        return found
+    def find(self, words: Iterable[str]) -> list[bytes | None]:
+        """The value of each word; None for those that ``unknown`` must look into."""
+        return list(map(self.newer.get, words))
+
+    def unknown(self, words: Iterable[str]) -> list[str]:
+        """The words that were never met or are forgotten; ``find`` then has the value of all others."""
+        newer, older, unknown = self.newer, self.older, []
+        for word in set(words):
+            if word not in newer:
+                if word in older:
+                    newer[word] = older[word]
+                else:
+                    unknown.append(word)
+        return unknown
 
     def learn(self, values: Mapping[str, bytes]) -> None:
         self.newer.update(values)

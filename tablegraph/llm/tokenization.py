@@ -2,8 +2,8 @@
 
 Both supported kinds of vocabulary cut a text into words before any merging, so the
 ids of a text are the ids of its words in order.  Words repeat, so each worker keeps
-the ids of the words it has met and asks the library only for new ones.  The memory
-is emptied when it holds ``WORDS_KEPT`` words, which bounds it.
+the ids of the words it has met and asks the library only for new ones.  Of at most
+``WORDS_KEPT`` words, those that come again are kept.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from collections.abc import Iterable
 
 import numpy as np
 
+from tablegraph.llm.recent_words import RecentWords
+
 #: Words whose ids a worker keeps, about 200 bytes each.
-WORDS_KEPT = 800_000
+WORDS_KEPT = 700_000
 
 #: White space by the Unicode standard, as the library's patterns see it.
 WHITE_SPACE = [chr(c) for c in (9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
@@ -44,7 +46,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.keeps_space = self.tokenizer.normalizer is None
-        self.known: dict[str, bytes] = {}
+        self.known = RecentWords(WORDS_KEPT)
 
     def vocabulary(self) -> dict[str, int]:
         return self.tokenizer.get_vocab()
@@ -53,16 +55,14 @@ class Encoder:
         """The ids of each text."""
         texts, out = list(texts), []
         for k in range(0, len(texts), 200):  # new words are encoded together
-            if len(self.known) > WORDS_KEPT:
-                self.known.clear()
+            self.known.make_room()
             words = [self._words(t) for t in texts[k : k + 200]]
-            ids = [w if isinstance(w, bytes) else list(map(self.known.get, w)) for w in words]
+            ids = [w if isinstance(w, bytes) else self.known.find(w) for w in words]
             new = {w for ws, found in zip(words, ids) if not isinstance(found, bytes) and None in found for w, i in zip(ws, found) if i is None}
-            if new:
-                self._learn(new)
+            self._learn(set(self.known.unknown(new)))
             for ws, found in zip(words, ids):
-                if new and not isinstance(found, bytes) and None in found:
-                    found = [self.known[w] if i is None else i for w, i in zip(ws, found)]
+                if not isinstance(found, bytes) and None in found:
+                    found = self.known.find(ws)
                 out.append(found if isinstance(found, bytes) else b"".join(found))
         return out
 
@@ -86,13 +86,13 @@ class Encoder:
         """Encode new words; a full stop or comma after letters is a word of its own."""
         marked = {w: w[-1] for w in words if w[-1] in ".,;:!?" and w[:-1].strip().isalpha()}
         wanted = (words - marked.keys()) | {w[:-1] for w in marked} | set(marked.values())
-        wanted = [w for w in wanted if w not in self.known]
+        wanted = self.known.unknown(wanted)
         letters = [w for w in wanted if w.strip().isalpha()]
         self._learn_letters(letters)
-        others = [w for w in wanted if w not in self.known]
-        self.known.update(zip(others, self._plain(others)))
-        for w, mark in marked.items():
-            self.known[w] = self.known[w[:-1]] + self.known[mark]
+        others = self.known.unknown(wanted)
+        self.known.learn(dict(zip(others, self._plain(others))))
+        parts = self.known.find([x for w in marked for x in (w[:-1], w[-1])])
+        self.known.learn({w: a + b for w, a, b in zip(marked, parts[::2], parts[1::2])})
 
     def _learn_letters(self, words: list[str]) -> None:
         """Encode words of letters only as one text, which costs less than one by one."""
@@ -106,7 +106,7 @@ class Encoder:
         if len(starts) != len(spaced):  # a letter that becomes several signs when lower-cased
             return
         data, ends = ids.tobytes(), [*(starts[1:] * 4).tolist(), 4 * len(ids)]
-        self.known.update((w, data[a:b]) for w, a, b in zip(spaced, (starts * 4).tolist(), ends))
+        self.known.learn({w: data[a:b] for w, a, b in zip(spaced, (starts * 4).tolist(), ends)})
 
 
 _ENCODERS: dict[str, Encoder] = {}

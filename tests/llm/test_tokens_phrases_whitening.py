@@ -60,8 +60,8 @@ def test_documents_survive_encoding_and_decoding(spark, vocabulary):
     share_code(spark)
     rows = [(k, t) for k, t in enumerate(texts(4, 50))] + [(7, "again"), (7, "again"), (None, "no id"), (60, None), (61, ""), (62, "word " * 40_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("token_ids", F.lit(1)).withColumn("id", F.lit(2))
-    got = bpe_transducer.decode(bpe_transducer.encode(docs, vocabulary), vocabulary, step=7).collect()
-    assert Counter((r["id"], r["text"]) for r in got) == Counter((k, t or "") for k, t in rows)
+    for got in (bpe_transducer.decode(bpe_transducer.encode(docs, vocabulary), vocabulary), bpe_transducer.encode(docs, vocabulary, decoded=True)):
+        assert Counter((r["id"], r["text"]) for r in got.collect()) == Counter((k, t or "") for k, t in rows)
     assert bpe_transducer.encode(docs.limit(0), vocabulary).count() == 0
 
 
@@ -70,9 +70,9 @@ def test_recent_words_keep_what_is_met_again():
     known.learn({"often": b"1", "once": b"2"})
     for k in range(5):
         known.make_room()
-        assert known.find(["often"]) == [b"1"]
+        assert known.unknown(["often"]) == [] and known.find(["often"]) == [b"1"]
         known.learn({f"new{k}": b"3"})
-    assert known.find(["once"]) == [None] and len(known.newer) + len(known.older) <= 6
+    assert known.unknown(["once"]) == ["once"] and len(known.newer) + len(known.older) <= 6
 
 
 def counted_phrases(rows, least, most, inside):
