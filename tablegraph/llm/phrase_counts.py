@@ -193,7 +193,7 @@ class PhraseAutomaton:
         """The automaton of several stored tables of phrases; weights of equal phrases add up."""
         ids: dict[bytes, int] = {}
         paths, weights = [np.zeros((0, LONGEST), np.int64)], [np.zeros(0, np.int64)]
-        for words, places, counts in map(pickle.loads, tables):
+        for words, places, counts in map(read_table, tables):
             known = np.array([*(ids.setdefault(w, len(ids)) for w in words), -1])
             paths.append(known[places])
             weights.append(counts)
@@ -228,11 +228,17 @@ class PhraseAutomaton:
 
 
 def table(words: list[bytes], paths: np.ndarray, weights: np.ndarray) -> bytes:
-    """Phrases and weights with the words that they use."""
+    """Phrases and weights with the words that they use, compressed."""
     used, places = np.unique(paths[paths >= 0], return_inverse=True)
     own = np.full(paths.shape, -1, np.int32)
     own[paths >= 0] = places
-    return pickle.dumps(([words[k] for k in used], own, weights), 5)
+    data = pickle.dumps(([words[k] for k in used], own.T.copy(), weights), 5)
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def read_table(stored: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    words, paths, weights = pickle.loads(pa.decompress(stored[8:], int.from_bytes(stored[:8], "little"), codec="zstd"))
+    return words, paths.T, weights
 
 
 def shard_counts(batches: Iterator[pa.RecordBatch], bitmap: Broadcast, limits: Limits) -> Iterator[pa.RecordBatch]:
@@ -264,10 +270,10 @@ def shard_counts(batches: Iterator[pa.RecordBatch], bitmap: Broadcast, limits: L
         codes = codes[order]
         yield pa.RecordBatch.from_arrays([
             pa.array([lang]), pa.array([n], pa.int64()), pa.array([len(codes)], pa.int64()), pa.array([codes[limits.sample_step // 2 :: limits.sample_step].tolist()], pa.list_(pa.int64())),
-            pa.array([codes.tobytes()]), pa.array([table(words.words, paths[order], weights[order])])], SHARD_NAMES)
+            pa.array([table(words.words, paths[order], weights[order])])], SHARD_NAMES)
 
 
-SHARDS = "lang string, words long, phrases long, sample array<long>, codes binary, counts binary"
+SHARDS = "lang string, words long, phrases long, sample array<long>, counts binary"
 SHARD_NAMES = [c.split()[0] for c in SHARDS.split(", ")]
 
 
@@ -277,9 +283,10 @@ SHARD_NAMES = [c.split()[0] for c in SHARDS.split(", ")]
 def cut_shards(batches: Iterator[pa.RecordBatch], cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each shard's phrases, cut into the ranges."""
     for batch in batches:
-        for lang, codes, counts in zip(*(batch.column(c).to_pylist() for c in ("lang", "codes", "counts"))):
-            words, paths, weights = pickle.loads(counts)
-            at = [0, *np.searchsorted(np.frombuffer(codes, np.int64), cuts).tolist(), len(paths)]
+        for lang, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            words, paths, weights = read_table(counts.as_py())
+            codes = prefix_codes(paths, word_hashes(words)).view(np.int64)
+            at = [0, *np.searchsorted(codes, cuts).tolist(), len(paths)]
             rows = [(k, table(words, paths[a:b], weights[a:b])) for k, (a, b) in enumerate(zip(at, at[1:])) if a < b]
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows), pa.string()), pa.array([k for k, _ in rows], pa.int32()), pa.array([t for _, t in rows], pa.binary())], ["lang", "range", "counts"])
 
@@ -313,7 +320,7 @@ def list_phrases(batches: Iterator[pa.RecordBatch], cuts: np.ndarray) -> Iterato
     kind = pa.list_(pa.struct([("cut", pa.int32()), ("side", pa.int32()), ("part", pa.string()), ("range", pa.int32())]))
     for batch in batches:
         for lang, _, counts in zip(*(c.to_pylist() for c in batch.columns)):
-            words, paths, weights = pickle.loads(counts)
+            words, paths, weights = read_table(counts)
             hashes, texts = word_hashes(words), [w.decode() for w in words]
             length = (paths >= 0).sum(axis=1)
             for size in range(2, LONGEST + 1):
@@ -371,7 +378,7 @@ def collocations(docs: DataFrame, least: int = 30, most: int = 2000, inside: int
     cuts = shards.select(F.explode("sample").alias("code")).agg(F.percentile_approx("code", shares, 100_000)).first()[0] if shares else []
     cuts = np.unique(np.array(cuts or [], np.int64))
 
-    cut = shards.select("lang", "codes", "counts").mapInArrow(partial(cut_shards, cuts=cuts), "lang string, range int, counts binary")
+    cut = shards.select("lang", "counts").mapInArrow(partial(cut_shards, cuts=cuts), "lang string, range int, counts binary")
     united = cut.repartition("lang", "range").sortWithinPartitions("lang", "range").mapInArrow(partial(unite, least=least), "lang string, range int, counts binary")
     united = cut_lineage(united, "frequent_phrases")
     phrases = cut_lineage(united.mapInArrow(partial(list_phrases, cuts=cuts), PHRASES), "phrases")
