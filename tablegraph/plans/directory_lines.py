@@ -55,10 +55,10 @@ def provider_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded(lines(spark, data_dir))
 
 
-def provider_lines_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned physician rows from raw lines, stored; returns the stored table."""
+def provider_lines_clean(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Cleaned physician rows from raw lines, stored at ``path``, a new folder; returns the stored table."""
     rows = clean_rows(loaded(lines(spark, data_dir), keep=()))
-    return store_table(rows, scratch_path(spark, "provider_lines_clean"))
+    return store_table(rows, path or scratch_path(spark, "provider_lines_clean"))
 
 
 def profile_by_release_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """The whole run: raw directory lines to cleaned rows, profile and two graph reports.
 
-All outputs of a run are first written to a fresh staging folder below the shared
-checkpoint folder and moved to the output folder in one rename at the end.  A run
-that stops part-way removes what it staged, and a rerun into the same output folder
-leaves exactly the outputs of one complete run.
+All files of a run lie in a fresh folder below the shared checkpoint folder.  At the end
+the outputs move from there to the output folder in one rename, and the rest is removed, also
+when the run stops part-way.  A rerun into the same output folder leaves exactly the outputs
+of one complete run.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from tablegraph.plans.providers import (
     clean_rows,
     rounded_ranks,
 )
-from tablegraph.session import scratch_path
+from tablegraph.session import scratch_path, working_files
 from tablegraph.sources import files
 
 CLEANED = "cleaned_rows"
@@ -53,15 +53,12 @@ def analyze(
     spark = raw_lines.sparkSession
     if files.path_exists(spark, output_dir):
         raise FileExistsError(f"output folder already holds a complete run: {output_dir}")
-    stage = scratch_path(spark, "network_analysis")
-    if not files.same_file_system(spark, stage, output_dir):
-        raise ValueError(f"the output folder must be on the file system of the checkpoint folder: {output_dir}")
-    try:
+    with working_files(spark, "network_analysis") as folder:
+        if not files.same_file_system(spark, folder, output_dir):
+            raise ValueError(f"the output folder must be on the file system of the checkpoint folder: {output_dir}")
+        stage = f"{folder}/outputs"
         _stage_outputs(raw_lines, MODES[mode], stage, on_stage or (lambda _: None))
         files.rename(spark, stage, output_dir)
-    except BaseException:
-        files.delete_own(spark, stage)
-        raise
     return {name: f"{output_dir}/{name}" for name in (CLEANED, COLUMN_STATS, PAGE_RANK, COMPONENTS)}
 
 

@@ -103,9 +103,9 @@ def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.where(F.col("occurrences") > 1).select("npi", "group_pac_id", "line1_street", "occurrences")
 
 
-def provider_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the landed table and store it; returns the stored table."""
-    return store_table(cleaned(spark, data_dir), scratch_path(spark, "provider_clean"))
+def provider_clean(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Clean the landed table and store it at ``path``, a new folder; returns the stored table."""
+    return store_table(cleaned(spark, data_dir), path or scratch_path(spark, "provider_clean"))
 
 
 # ---------------------------------------------------------------- parsing
@@ -442,11 +442,11 @@ def column_top_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- export
 
 
-def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows written as one comma-joined text file with a header line.
+def clean_csv_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Cleaned rows written as one comma-joined text file with a header line, at ``path`` if given.
 
     Returns the written lines read back: is_header, line.
     """
-    path = scratch_path(spark, "clean_csv_export") + "/providers.csv"
+    path = path or scratch_path(spark, "clean_csv_export") + "/providers.csv"
     files.export_csv(cleaned(spark, data_dir), path, KEPT_COLUMNS)
     return files.read_lines_with_header_flag(spark, path)

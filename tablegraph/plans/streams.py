@@ -34,16 +34,16 @@ def provider_lines_stream_profile(spark: SparkSession, data_dir: str) -> DataFra
 def provider_lines_stream_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _paths(spark, "stream_file_audit")
     ls.stream_file_audit(spark, data_dir, out, ckpt).awaitTermination()
-    return ls.read_versioned(spark, out, ["file_name"], ls.AUDIT_SCHEMA)
+    return ls.read_keyed(spark, out, ls.AUDIT_SCHEMA)
 
 
 def provider_lines_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _paths(spark, "stream_dedup")
     ls.stream_dedup(spark, data_dir, out, ckpt).awaitTermination()
-    return ls.read_versioned(spark, out, ["file_name", "line_no", "line"], ls.DEDUP_SCHEMA)
+    return ls.read_keyed(spark, out, ls.DEDUP_SCHEMA)
 
 
 def provider_lines_stream_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _paths(spark, "stream_group_members")
     ls.stream_group_members(spark, data_dir, out, ckpt).awaitTermination()
-    return ls.read_versioned(spark, out, ["group_id"], ls.GROUP_SCHEMA)
+    return ls.read_keyed(spark, out, ls.GROUP_SCHEMA)

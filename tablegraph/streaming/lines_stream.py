@@ -5,12 +5,12 @@ file_name, line_no, landed_at, line).  Every job validates the header from the
 lines already landed before its first batch, keeps its progress in a checkpoint
 folder, and so resumes after a stop without losing or repeating input.
 
-Set semantics come from Spark's own state store: ``dropDuplicates`` keeps each
-distinct row once however often and however late it arrives, and streaming
-aggregations in update mode hand each batch the keys whose totals changed.
-Those updates are merged into small versioned tables, one version per batch id,
-so a batch that is run again after a failure rewrites its own version instead of
-adding twice.
+Set semantics come from Spark's own state store, which keeps its state on disk:
+``dropDuplicates`` keeps each distinct row once however often and however late it
+arrives, and streaming aggregations in update mode hand each batch the new totals of
+the keys that changed.  These replace the old ones in a table of buckets, of which a
+batch rewrites only those it touches.  A batch that runs again after a failure puts
+the same totals in place.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from tablegraph.functions import csv_fields, parse_id
 from tablegraph.operators import profile
 from tablegraph.plans.provider_schema import ALL_COLUMNS, KEPT_COLUMNS, SOURCE_NAMES
 from tablegraph.plans.providers import TOP_VALUES, physician_rule
+from tablegraph.session import cut_lineage
 from tablegraph.sources import csv_lines, files
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no int, landed_at timestamp, line string"
@@ -53,49 +54,54 @@ def cleaned_rows(lines: DataFrame, header: csv_lines.Header) -> DataFrame:
     return rows.where(physician_rule()).select(*KEPT_COLUMNS).dropDuplicates(list(KEPT_COLUMNS))
 
 
+#: Keeps state on the executors' disks, so that it may outgrow their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, output_mode: str = "append", sink=None, path=None) -> StreamingQuery:
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     w = w.trigger(**(trigger or {"availableNow": True}))
-    if sink is not None:
-        return w.foreachBatch(sink).start()
-    return w.format("parquet").option("path", path).start()
-
-
-class VersionedTable:
-    """A keyed table kept as one Parquet version per batch id.
-
-    ``upsert`` replaces the rows of the keys in an update and keeps the rest; it
-    is idempotent per batch id, which makes a foreachBatch sink exactly-once.
+    w = w.foreachBatch(sink) if sink is not None else w.format("parquet").option("path", path)
+    conf, key = df.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(key)
+    conf.set(key, STATE_STORE)  # a query takes the settings that hold when it starts
+    try:
+        return w.start()
+    finally:
+        conf.set(key, before)
+
+
+class KeyedTable:
+    """A Parquet table with one row for each key, in buckets by the first of its ``keys``.
+
+    ``upsert`` replaces the rows of the keys in an update and keeps the rest.  The new content
+    of the touched buckets is stored beside the table before it replaces them.  If the job
+    stops in between, the same batch finds it there and finishes the replacement.
     """
 
-    def __init__(self, path: str, keys: list[str]):
-        self.path = path.rstrip("/")
-        self.keys = keys
+    def __init__(self, path: str, keys: list[str], buckets: int = 64):
+        self.path, self.keys, self.buckets = path.rstrip("/"), keys, buckets
 
-    def _versions(self, spark: SparkSession) -> list[int]:
-        if not files.path_exists(spark, self.path):
-            return []
-        done = {p.split("/")[0] for p, _ in files.list_files(spark, self.path) if p.endswith("/_SUCCESS")}
-        return sorted(int(d.split("=")[1]) for d in done if d.startswith("batch="))
-
-    def latest(self, spark: SparkSession, before: int | None = None) -> str | None:
-        versions = [v for v in self._versions(spark) if before is None or v < before]
-        return f"{self.path}/batch={versions[-1]:012d}" if versions else None
-
-    def upsert(self, updates: DataFrame, batch_id: int) -> DataFrame:
+    def upsert(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        prev = self.latest(spark, before=batch_id)
-        merged = updates
-        if prev is not None:
-            kept = spark.read.parquet(prev).join(updates.select(*self.keys), self.keys, "left_anti")
-            merged = kept.unionByName(updates)
-        out = f"{self.path}/batch={batch_id:012d}"
-        merged.write.mode("overwrite").parquet(out)
-        return spark.read.parquet(out)
+        staged = f"{self.path}_merged/batch={batch_id:012d}"
+        finish = files.path_exists(spark, f"{staged}/_SUCCESS")
+        if not finish:
+            fresh = cut_lineage(updates.withColumn("bucket", F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("int")), "stream_updates")
+            touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]  # at most all buckets
+            if touched and files.path_exists(spark, self.path):
+                old = spark.read.schema(fresh.schema).parquet(self.path).where(F.col("bucket").isin(touched))
+                fresh = old.join(fresh.select(*self.keys), self.keys, "left_anti").select(*fresh.columns).unionByName(fresh)
+            fresh.write.mode("overwrite").parquet(staged)
+        spark.read.parquet(staged).hint("rebalance", "bucket").write.partitionBy("bucket").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        if not finish:  # what an earlier run stored isn't ours to remove
+            files.delete_own(spark, staged)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        last = self.latest(spark)
-        return spark.read.parquet(last) if last else spark.createDataFrame([], schema)
+        """The current rows."""
+        if not files.path_exists(spark, self.path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(f"{schema}, bucket int").parquet(self.path).drop("bucket")
 
 
 # ---------------------------------------------------------------- jobs
@@ -112,46 +118,33 @@ def stream_clean(spark, landing_dir, out_dir, checkpoint, trigger=None, pattern=
     return _start(rows, checkpoint, trigger, path=out_dir)
 
 
+COUNT_SCHEMA = "column_name string, value string, value_count bigint"
+
+
 class _ProfileSink:
     def __init__(self, out_dir: str, k: int):
-        self.counts = VersionedTable(f"{out_dir}/value_counts", ["column_name", "value"])
+        self.counts = KeyedTable(f"{out_dir}/value_counts", ["value", "column_name"])
         self.out_dir = out_dir
         self.k = k
 
-    def __call__(self, new_rows: DataFrame, batch_id: int) -> None:
-        spark = new_rows.sparkSession
-        fresh = profile.value_counts(profile.to_cells(new_rows, KEPT_COLUMNS))
-        prev = self.counts.latest(spark, before=batch_id)
-        if prev is not None:
-            fresh = spark.read.parquet(prev).unionByName(fresh).groupBy("column_name", "value").agg(
-                F.sum("value_count").alias("value_count"))
-        out = f"{self.counts.path}/batch={batch_id:012d}"
-        fresh.write.mode("overwrite").parquet(out)
-        prof = profile.profile_counts(spark.read.parquet(out), self.k)
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        self.counts.upsert(updates, batch_id)
+        prof = profile.profile_counts(self.counts.read(spark, COUNT_SCHEMA), self.k)
         prof.write.mode("overwrite").parquet(f"{self.out_dir}/profile")
-        files.profile_json(prof).coalesce(1).write.mode("overwrite").text(f"{self.out_dir}/column_stats_json")
+        files.profile_json(spark.read.parquet(f"{self.out_dir}/profile")).coalesce(1).write.mode("overwrite").text(f"{self.out_dir}/column_stats_json")
 
 
 def stream_profile(spark, landing_dir, out_dir, checkpoint, trigger=None, pattern=LINE_FILES, files_per_batch=None, k=TOP_VALUES):
     """Keep the column profile of the distinct cleaned rows current.
 
-    Each batch brings only rows never seen before; their value counts are added
-    to the stored counts and the profile table and JSON file are rewritten.
+    Each batch brings the new counts of the values that occur in rows never seen
+    before; then the profile table and JSON file are rewritten.
     """
     header = header_of(spark, landing_dir, pattern)
     rows = cleaned_rows(line_stream(spark, landing_dir, pattern, files_per_batch), header)
-    return _start(rows, checkpoint, trigger, sink=_ProfileSink(out_dir, k))
-
-
-class _UpsertSink:
-    def __init__(self, table: VersionedTable):
-        self.table = table
-
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        # The batch is computed once into a staging copy; the merge reads that copy.
-        staged = f"{self.table.path}_updates/batch={batch_id:012d}"
-        updates.write.mode("overwrite").parquet(staged)
-        self.table.upsert(updates.sparkSession.read.parquet(staged), batch_id)
+    counts = profile.value_counts(profile.to_cells(rows, KEPT_COLUMNS))
+    return _start(counts, checkpoint, trigger, "update", sink=_ProfileSink(out_dir, k))
 
 
 AUDIT_SCHEMA = (
@@ -186,7 +179,7 @@ def stream_file_audit(spark, landing_dir, out_dir, checkpoint, trigger=None, pat
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
     )
-    return _start(totals, checkpoint, trigger, "update", sink=_UpsertSink(VersionedTable(out_dir, ["file_name"])))
+    return _start(totals, checkpoint, trigger, "update", sink=KeyedTable(out_dir, ["file_name"]).upsert)
 
 
 DEDUP_SCHEMA = "line_id bigint, file_name string, line_no int, landed_at timestamp, line string"
@@ -203,8 +196,7 @@ def stream_dedup(spark, landing_dir, out_dir, checkpoint, trigger=None, pattern=
         F.min(F.struct(F.col("landed_at").isNull().alias("no_time"), "landed_at", "line_id")).alias("f"))
     kept = first.select(F.col("f.line_id").alias("line_id"), "file_name", "line_no",
                         F.col("f.landed_at").alias("landed_at"), "line")
-    table = VersionedTable(out_dir, ["file_name", "line_no", "line"])
-    return _start(kept, checkpoint, trigger, "update", sink=_UpsertSink(table))
+    return _start(kept, checkpoint, trigger, "update", sink=KeyedTable(out_dir, ["file_name", "line_no", "line"]).upsert)
 
 
 GROUP_SCHEMA = "group_id bigint, providers bigint, rows bigint"
@@ -220,9 +212,9 @@ def stream_group_members(spark, landing_dir, out_dir, checkpoint, trigger=None,
     per_provider = linked.dropDuplicates(["group_id", "npi_id"]).select("group_id", F.lit(1).alias("p"), F.lit(0).alias("r"))
     totals = per_row.unionByName(per_provider).groupBy("group_id").agg(
         F.sum("p").cast("bigint").alias("providers"), F.sum("r").cast("bigint").alias("rows"))
-    return _start(totals, checkpoint, trigger, "update", sink=_UpsertSink(VersionedTable(out_dir, ["group_id"])))
+    return _start(totals, checkpoint, trigger, "update", sink=KeyedTable(out_dir, ["group_id"]).upsert)
 
 
-def read_versioned(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """The current version of a table kept by an upserting job."""
-    return VersionedTable(out_dir, keys).read(spark, schema)
+def read_keyed(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """The current rows of a table kept by a job that replaces totals."""
+    return KeyedTable(out_dir, []).read(spark, schema)

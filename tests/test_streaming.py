@@ -1,10 +1,13 @@
 """Streaming jobs: split landing, stop and resume, late copies; results equal the batch jobs."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
-from compare import data_dir, diff
+from compare import data_dir, diff, duckdb_rows
 from tablegraph.plans import directory_lines
+from tablegraph.plans.reference_sql import reference_sql
 from tablegraph.streaming import lines_stream as ls
 
 
@@ -23,8 +26,6 @@ def land_in_parts(src: str, folder: str, parts: int, order_by: str = "line_id")
 
 @pytest.fixture()
 def landing(scratch):
-    import os
-
     folder = os.path.join(scratch, "landing")
     os.makedirs(folder)
     return folder
@@ -59,7 +60,7 @@ def test_dedup_keeps_first_landed_copy_even_if_it_arrives_last(spark, landing, s
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
     ls.stream_dedup(spark, landing, out, ckpt, files_per_batch=1).awaitTermination()
     got = {(r.file_name, r.line_no, r.line): (r.line_id, r.landed_at) for r in
-           ls.read_versioned(spark, out, ["file_name", "line_no", "line"], ls.DEDUP_SCHEMA).collect()}
+           ls.read_keyed(spark, out, ls.DEDUP_SCHEMA).collect()}
     rows = pq.read_table(src).to_pylist()
     best = {}
     for r in rows:
@@ -74,7 +75,7 @@ def test_file_audit_stream_equals_batch(spark, landing, scratch):
     land_in_parts(f"{data_dir('sf0.001')}/provider_lines.parquet", landing, 4)
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
     ls.stream_file_audit(spark, landing, out, ckpt, files_per_batch=1).awaitTermination()
-    got = [tuple(r) for r in ls.read_versioned(spark, out, ["file_name"], ls.AUDIT_SCHEMA).collect()]
+    got = [tuple(r) for r in ls.read_keyed(spark, out, ls.AUDIT_SCHEMA).collect()]
     expected = [tuple(r) for r in directory_lines.csv_file_audit(spark, data_dir("sf0.001")).collect()]
     assert not diff(got, expected)
 
@@ -92,3 +93,48 @@ def test_profile_and_group_stream_equal_batch(spark, landing, scratch):
     expected = [tuple(r) for r in profile.profile(rows, providers.TOP_VALUES, KEPT_COLUMNS).collect()]
     assert not diff(got, expected)
     assert spark.read.text(f"{out}/column_stats_json").count() == 1
+
+
+
+JOBS = {
+    "clean": (ls.stream_clean, lambda spark, out: spark.read.parquet(out)),
+    "profile": (ls.stream_profile, lambda spark, out: spark.read.parquet(f"{out}/profile")),
+    "file_audit": (ls.stream_file_audit, lambda spark, out: ls.read_keyed(spark, out, ls.AUDIT_SCHEMA)),
+    "dedup": (ls.stream_dedup, lambda spark, out: ls.read_keyed(spark, out, ls.DEDUP_SCHEMA)),
+    "group_members": (ls.stream_group_members, lambda spark, out: ls.read_keyed(spark, out, ls.GROUP_SCHEMA)),
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_stream_stopped_and_started_again_equals_reference_sql(spark, landing, scratch, name):
+    folder = data_dir("sf0.001")
+    table = pq.read_table(f"{folder}/provider_lines.parquet").sort_by("line_id")
+    start, read = JOBS[name]
+    for part, (a, b) in enumerate([(0, table.num_rows // 2), (table.num_rows // 2, table.num_rows)]):
+        pq.write_table(table.slice(a, b - a), f"{landing}/provider_lines_{part}.parquet")
+        start(spark, landing, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    _, expected = duckdb_rows(reference_sql(f"provider_lines_stream_{name}"), folder)
+    problems = diff([tuple(r) for r in read(spark, f"{scratch}/out").collect()], expected)
+    assert not problems, problems
+
+
+def test_upsert_touches_only_the_buckets_of_its_keys(spark, scratch):
+    table = ls.KeyedTable(f"{scratch}/table", ["k"], buckets=8)
+
+    def files_of():
+        return {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(table.path) for f in fs if f.startswith("part-")}
+
+    table.upsert(spark.createDataFrame([(k, 0) for k in range(50)], "k long, v long"), 0)
+    before = files_of()
+    for _ in range(2):  # a batch that runs again changes nothing
+        table.upsert(spark.createDataFrame([(7, 1), (99, 1)], "k long, v long"), 1)
+        assert {r["k"]: r["v"] for r in table.read(spark, "k long, v long").collect()} == {k: int(k in (7, 99)) for k in [*range(50), 99]}
+    assert len(before.keys() & files_of().keys()) >= len(before) - 2
+    assert table.read(spark, "k long, v long").count() == 51
+
+
+def test_upsert_stopped_while_it_replaces_buckets_is_finished(spark, scratch):
+    table = ls.KeyedTable(f"{scratch}/table", ["k"], buckets=1)
+    spark.createDataFrame([(1, 0, 0), (2, 5, 0)], "k long, v long, bucket int").write.parquet(f"{table.path}_merged/batch={3:012d}")  # as left behind
+    table.upsert(spark.createDataFrame([(2, 5)], "k long, v long"), 3)
+    assert sorted(map(tuple, table.read(spark, "k long, v long").collect())) == [(1, 0), (2, 5)]
