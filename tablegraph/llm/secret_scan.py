@@ -71,24 +71,35 @@ class Scanner:
                 for k in row[256]:
                     if i >= passed[k]:
                         back, forth, lead = single[k]
-                        begin = i + 1 - _longest(back, data[passed[k] : i + 1][::-1])
+                        begin = i + 1 - _longest(back, data, range(i, passed[k] - 1, -1))
                         if begin <= i:
-                            end = begin + _longest(forth, data[begin:])
-                            secret = begin + _longest(lead, data[begin:end])
+                            end = begin + _longest(forth, data, range(begin, len(data)))
+                            secret = begin + _longest(lead, data, range(begin, end))
                             passed[k] = end
                             if end - secret >= self.rules[k].least:
                                 found.append((begin, k, end))
         found.sort()
         if not text.isascii():
-            found = [(len(data[:a].decode()), k, len(data[:b].decode())) for a, k, b in found]
+            points = _code_points(data, sorted({x for a, _, b in found for x in (a, b)}))
+            found = [(points[a], k, points[b]) for a, k, b in found]
         return found
 
 
-def _longest(row: list, data: bytes) -> int:
-    """Length of the longest match at the start of some bytes; 0 if there is none."""
+def _code_points(data: bytes, offsets: list[int]) -> dict[int, int]:
+    """How many characters stand before each of some rising byte offsets."""
+    points, last, count = {}, 0, 0
+    for offset in offsets:
+        count += len(data[last:offset].decode())
+        points[offset] = count
+        last = offset
+    return points
+
+
+def _longest(row: list, data: bytes, places: range) -> int:
+    """Length of the longest match that reads these places of the data in order; 0 if there is none."""
     best = 0
-    for n, byte in enumerate(data, 1):
-        row = row[byte]
+    for n, i in enumerate(places, 1):
+        row = row[data[i]]
         if row is None:
             break
         if row[256]:
@@ -100,6 +111,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = tuple(RULES), id_colum
     """doc_id and spans: kind, start and end (exclusive) in code points, by start, then in the order of the rules.
 
     Matches of one rule do not overlap; those of different rules may.  A null or empty text has none.
+    Every row has a row of its own in the result, also where ids repeat or are null.
     """
     scanner = Scanner(rules)
 

@@ -148,6 +148,13 @@ def test_secrets_equal_regular_expressions(spark):
         assert scanner.spans(t) == sorted(want)
 
 
+def test_secrets_of_a_very_long_text():
+    """Also with characters of several bytes; the tokens are made up for the test."""
+    text = "token=abcdefgh é " * 60_000
+    got = secret_scan.Scanner(secret_scan.RULES).spans(text)
+    assert got == [(at, 0, at + 14) for at in range(0, len(text), 17)]
+
+
 def test_private_keys_are_found_whole():
     """The keys are made up for the test."""
     begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
@@ -297,3 +304,22 @@ def test_url_verdicts(spark):
     assert (got[1].host, got[1].path, got[1].rule, got[1].verdict) == ("a.bad.org", "/x", "bad.org/x", "block")
     assert {i: got[i].verdict for i in range(2, 8)} == {2: "allow", 3: "allow", 4: "block", 5: "allow", 6: "allow", 7: "block"}
     assert (got[5].host, got[6].path, got[3].path) == ("", "", "")
+
+
+def test_trust_equals_a_matrix_power_iteration(spark):
+    rng = np.random.default_rng(11)
+    n = 12
+    links = (rng.random((n, n)) < 0.25) * rng.random((n, n))
+    links[:, 0] = rng.random(n)  # one host that all others link to
+    links[3] = 0  # and one that links to none
+    np.fill_diagonal(links, 0)
+    share = links / np.maximum(links.sum(axis=1, keepdims=True), 1e-300)
+    start = {"trust": np.eye(n)[1], "distrust": np.eye(n)[[3, 5]].mean(axis=0)}
+    seeds = [(kind, f"h{i}", float(x)) for kind, v in start.items() for i, x in enumerate(v) if x]
+    edges = [(kind, f"h{i}", f"h{j}", float(m[i, j])) for kind, m in (("trust", share), ("distrust", share[::-1])) for i in range(n) for j in range(n) if m[i, j]]
+    got = url_trust.spread(spark.createDataFrame(seeds, "kind string, host string, start double"),
+                           spark.createDataFrame(edges, "kind string, source string, target string, share double"), tolerance=1e-6).collect()
+    for kind, m in (("trust", share), ("distrust", share[::-1])):
+        want = 0.15 * np.linalg.solve(np.eye(n) - 0.85 * m.T, start[kind])
+        scores = {r.host: r.score for r in got if r.kind == kind}
+        assert np.allclose([scores.get(f"h{i}", 0.0) for i in range(n)], want, atol=1e-6)
