@@ -28,6 +28,9 @@ class Rule(NamedTuple):
 
 
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+#: Links between hosts that one task follows in a round.
+EDGES_PER_TASK = 500_000
+
 LINK = r"""(?i)href\s*=\s*["']?[a-z]+://([^/"'?#\s>]+)"""
 
 
@@ -74,25 +77,33 @@ def domain_links(hosts: DataFrame) -> DataFrame:
         up.select(F.col("b").alias("source"), F.col("a").alias("target"), F.lit(1.0).alias("links")))
 
 
-def spread(seeds: DataFrame, edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-3, rounds_per_job: int = 5) -> DataFrame:
+def spread(seeds: DataFrame, edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-3, rounds_per_job: int = 8) -> DataFrame:
     """Personalised PageRank of each kind: kind, host, score.
 
     ``seeds`` (kind, host, start) sum to 1 for each kind; ``edges`` are (kind, source, target, share).
     Each round passes on what the round before received, so what still moves shrinks by
     ``follow`` a round, and the loop ends when less than ``tolerance`` moves.
+
+    A host's row holds its score and what still moves.  Each host also has an edge to itself
+    that carries only the score, so a round is one join and one aggregate.
     """
-    moving = cut_lineage(seeds.select("kind", "host", (F.col("start") * (1 - follow)).alias("part")), "trust")
-    scores, left = moving, 1.0
+    state = cut_lineage(seeds.select("kind", "host", (F.col("start") * (1 - follow)).alias("part")).withColumn("score", F.col("part")), "trust")
+    hosts = edges.select("kind", F.col("target").alias("host")).unionByName(state.select("kind", "host")).distinct()
+    edges = cut_lineage(edges.withColumn("kept", F.lit(0.0)).unionByName(
+        hosts.select("kind", F.col("host").alias("source"), F.col("host").alias("target"), F.lit(0.0).alias("share"), F.lit(1.0).alias("kept"))), "trust_edges")
+    # Few edges need few tasks; without this each round would write as many files as the session has shuffle partitions.
+    tasks = -(-edges.count() // EDGES_PER_TASK)
+    few = tasks < int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = 1.0
     while left >= tolerance:
         for _ in range(rounds_per_job):
-            sent = moving.withColumnRenamed("host", "source").join(edges, ["kind", "source"])
-            moving = sent.groupBy("kind", F.col("target").alias("host")).agg((F.sum(F.col("part") * F.col("share")) * follow).alias("part"))
-            scores = scores.unionByName(moving)
+            received = F.sum(F.col("part") * F.col("share")) * follow
+            state = state.withColumnRenamed("host", "source").join(edges, ["kind", "source"]).groupBy("kind", F.col("target").alias("host")).agg(
+                received.alias("part"), (F.sum(F.col("score") * F.col("kept")) + received).alias("score"))
+            state = state.coalesce(max(1, tasks)) if few else state
             left *= follow
-        both = cut_lineage(scores.withColumn("old", F.lit(True)).unionByName(moving.withColumn("old", F.lit(False))).groupBy(
-            "old", "kind", "host").agg(F.sum("part").alias("part")), "trust")
-        scores, moving = both.where("old").drop("old"), both.where("not old").drop("old")
-    return scores.withColumnRenamed("part", "score")
+        state = cut_lineage(state, "trust")
+    return state.select("kind", "host", "score")
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule], id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -101,6 +112,7 @@ def judge(pages: DataFrame, rules: Sequence[Rule], id_column: str = "page_id", u
     A page that a rule fits has the rule's verdict; any other is blocked if its host's
     distrust is greater than its trust.  A null or malformed url has an empty host and path,
     which no link reaches, and is allowed.  A null page text has no links.
+    Rows that repeat are judged one by one, and each counts for its host.
     """
     host, path = url_host(F.col(url_column)), url_path(F.col(url_column))
     page = pages.select(F.col(id_column).alias("page_id"), host.alias("host"), path.alias("path"), F.col(html_column).alias("html"))
