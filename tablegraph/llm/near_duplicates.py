@@ -40,6 +40,9 @@ BITMAP_WORDS, FANOUT = 64, 8
 #: Classes, and shingles, in one block of a key.
 BLOCK_CLASSES, BLOCK_SHINGLES = 2_000, 4_000_000
 
+#: Bits that say which documents are compared: 16 MB, whatever the number of documents.
+ID_BITS = 2**27
+
 SEEDS = mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64))
 
 
@@ -74,17 +77,37 @@ def fingerprints(docs: DataFrame, id_column: str, text_column: str, size: int) -
     return docs.select(docs[id_column].cast("long"), docs[text_column]).mapInArrow(run, "id long, n long, a long, b long, keys array<long>")
 
 
-def shingle_sets(docs: DataFrame, id_column: str, text_column: str, size: int) -> DataFrame:
-    """doc, the digest n, a and b as in fingerprints, and shingles, the sorted set as 64-bit values."""
+def id_bits(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for each id; ids may share a bit."""
+    place = F.pmod(F.xxhash64("doc"), F.lit(ID_BITS))
+    rows = ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()
+    bits = np.zeros((ID_BITS // 32768 + 1, 4096), np.uint8)
+    for row in rows:
+        bits[row.bucket] = np.frombuffer(row.bits, np.uint8)
+    return bits
+
+
+def shingle_sets(docs: DataFrame, id_column: str, text_column: str, size: int, wanted: np.ndarray) -> DataFrame:
+    """doc, the digest n, a and b as in fingerprints, and shingles, the sorted set as 64-bit values.
+
+    Rows whose id has no bit in ``wanted`` are left out, so that no text is shuffled.
+    """
+    bits = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            bucket, position = (batch.column(k).to_numpy(zero_copy_only=False) for k in (2, 3))
+            batch = batch.filter(pa.array(bits.value[bucket, position >> 3] >> (position & 7) & 1 == 1))
             sets = [np.unique(shingles(w, size)) for w in word_hashes(batch.column(1))]
             digests = np.array([digest(found) for found in sets], np.int64).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, digests.T.copy()), pa.array([found.tobytes() for found in sets], pa.binary())],
                                              ["doc", "n", "a", "b", "shingles"])
 
-    return docs.select(docs[id_column].cast("long"), docs[text_column]).mapInArrow(run, "doc long, n long, a long, b long, shingles binary")
+    place = F.pmod(F.xxhash64("doc"), F.lit(ID_BITS))
+    named = docs.select(docs[id_column].cast("long").alias("doc"), docs[text_column].alias("text")).where("doc is not null")
+    return named.select("doc", "text", F.bitmap_bucket_number(place), F.bitmap_bit_position(place)).mapInArrow(
+        run, "doc long, n long, a long, b long, shingles binary")
 
 
 class Forest:
@@ -218,10 +241,16 @@ def links_in_cells(cells: DataFrame, percent: int) -> DataFrame:
 
 
 def mixed_keys(keys: DataFrame) -> DataFrame:
-    """Keys that join classes of different labels, with the number of blocks they need."""
-    found = keys.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("classes"), F.sum("n").alias("total"))
-    blocks = F.greatest(F.ceil(F.col("classes") / BLOCK_CLASSES), F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int")
-    return found.where("low < high").select("key", blocks.alias("blocks"))
+    """Keys that join classes of different labels, with their band and the number of blocks they need.
+
+    Of keys that hold the same classes, one is enough.
+    """
+    members = F.struct(F.bit_xor(F.xxhash64("id")), F.bit_xor(F.xxhash64("id", F.lit(1))), F.count(F.lit(1)))
+    found = keys.groupBy("key").agg(
+        F.min("band").alias("band"), F.min("label").alias("low"), F.max("label").alias("high"), members.alias("members"), F.sum("n").alias("total"))
+    once = found.where("low < high").groupBy("members").agg(F.min(F.struct("band", "key", "total")).alias("first"))
+    blocks = F.greatest(F.ceil(F.col("members.col3") / BLOCK_CLASSES), F.ceil(F.col("first.total") / BLOCK_SHINGLES)).cast("int")
+    return once.select("first.key", "first.band", blocks.alias("blocks"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
@@ -237,16 +266,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # Classes have numbers of their own as ids, since one document id may stand in several; doc is the smallest in each.
     classes = cut_lineage(full.groupBy("a", "b", "n").agg(F.min("id").alias("doc"), F.any_value("keys").alias("keys")).withColumn(
         "id", F.monotonically_increasing_id()), "text_classes")
-    keys = classes.select("id", "n", F.col("id").alias("label"), F.explode("keys").alias("key"))
+    keys = classes.select("id", "n", F.col("id").alias("label"), F.posexplode("keys").alias("band", "key"))
     shared = cut_lineage(mixed_keys(keys), "shared_keys")
-    meeting = cut_lineage(keys.join(shared.select("key"), "key", "left_semi").select("id", "n", "key"), "meeting_classes")
+    meeting = cut_lineage(keys.join(shared.select("key"), "key", "left_semi").select("id", "n", "band", "key"), "meeting_classes")
     wanted = cut_lineage(classes.select("doc", "n", "a", "b", "id").join(meeting.select("id").distinct(), "id", "left_semi"), "wanted_classes")
-    texts = docs.select(docs[id_column].cast("long").alias("doc"), docs[text_column].alias("text")).join(wanted, "doc", "left_semi")
     one = ["doc", "n", "a", "b"]
-    sets = cut_lineage(shingle_sets(texts, "doc", "text", size).dropDuplicates(one).join(wanted, one).select("id", "shingles"), "shingle_sets")
+    found = shingle_sets(docs, id_column, text_column, size, id_bits(wanted.select("doc"))).dropDuplicates(one)
+    sets = cut_lineage(found.join(wanted, one).select("id", "shingles"), "shingle_sets")
     links, labels = None, None
-    first = classes.select(F.explode(F.slice("keys", 1, FIRST_BANDS)).alias("key")).distinct()
-    for step in (meeting.join(first, "key", "left_semi"), meeting):
+    for step in (meeting.where(F.col("band") < FIRST_BANDS), meeting):
         known = step.withColumn("label", F.col("id")) if labels is None else step.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
         known = cut_lineage(known, "labelled_classes")
         blocks = cut_lineage(mixed_keys(known), "mixed_keys")
