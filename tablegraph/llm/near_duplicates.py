@@ -11,8 +11,8 @@ similarity s miss each other with probability (1 - s^2)^BANDS: 3e-12 at 0.75.
 *How they are compared.*  A leaf of a tree is a document with a bitmap of its shingles; a
 node holds its children's bitmaps combined by OR and the range of their set sizes.  A pair
 of nodes is split into pairs of children unless the bits they share, or their sizes, rule
-out a link below, or one component already holds both.  Pairs of leaves that remain are
-compared by their exact sets.
+out a link below, or one component already holds both.  Only bitmaps are sent to every key;
+exact sets follow for the leaves that may have a link there, and decide.
 
 The first keys connect most copies; for the others, only keys that still join different
 components are looked at.  A key with many classes is split into blocks, and each task
@@ -77,6 +77,13 @@ def fingerprints(docs: DataFrame, id_column: str, text_column: str, size: int) -
     return docs.select(docs[id_column].cast("long"), docs[text_column]).mapInArrow(run, "id long, n long, a long, b long, keys array<long>")
 
 
+def bitmap(found: np.ndarray) -> np.ndarray:
+    """A bit for each value of the first 12 bits of a shingle."""
+    flags = np.zeros(BITMAP_WORDS * 64, np.uint8)
+    flags[(found >> np.uint64(64 - 12)).astype(np.int64)] = 1
+    return np.packbits(flags).view(np.uint64)
+
+
 def id_bits(ids: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with a bit set for each id; ids may share a bit."""
     place = F.pmod(F.xxhash64("doc"), F.lit(ID_BITS))
@@ -89,7 +96,7 @@ def id_bits(ids: DataFrame) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, id_column: str, text_column: str, size: int, wanted: np.ndarray) -> DataFrame:
-    """doc, the digest n, a and b as in fingerprints, and shingles, the sorted set as 64-bit values.
+    """doc, the digest n, a and b as in fingerprints, a bitmap, and shingles, the sorted set as 64-bit values.
 
     Rows whose id has no bit in ``wanted`` are left out, so that no text is shuffled.
     """
@@ -101,13 +108,13 @@ def shingle_sets(docs: DataFrame, id_column: str, text_column: str, size: int, w
             batch = batch.filter(pa.array(bits.value[bucket, position >> 3] >> (position & 7) & 1 == 1))
             sets = [np.unique(shingles(w, size)) for w in word_hashes(batch.column(1))]
             digests = np.array([digest(found) for found in sets], np.int64).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, digests.T.copy()), pa.array([found.tobytes() for found in sets], pa.binary())],
-                                             ["doc", "n", "a", "b", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, digests.T.copy()), pa.array([bitmap(found).tobytes() for found in sets], pa.binary()),
+                                              pa.array([found.tobytes() for found in sets], pa.binary())], ["doc", "n", "a", "b", "bitmap", "shingles"])
 
     place = F.pmod(F.xxhash64("doc"), F.lit(ID_BITS))
     named = docs.select(docs[id_column].cast("long").alias("doc"), docs[text_column].alias("text")).where("doc is not null")
     return named.select("doc", "text", F.bitmap_bucket_number(place), F.bitmap_bit_position(place)).mapInArrow(
-        run, "doc long, n long, a long, b long, shingles binary")
+        run, "doc long, n long, a long, b long, bitmap binary, shingles binary")
 
 
 class Forest:
@@ -129,14 +136,9 @@ class Forest:
 class SignatureTree:
     """Levels of nodes over some sets, from the leaves up."""
 
-    def __init__(self, sets: list[np.ndarray], rows: np.ndarray):
-        self.rows = rows
-        sizes = np.array([len(s) for s in sets])
-        bits = np.zeros((len(sets), BITMAP_WORDS), np.uint64)
-        for row, found in zip(bits, sets):
-            flags = np.zeros(BITMAP_WORDS * 64, np.uint8)
-            flags[(found >> np.uint64(64 - 12)).astype(np.int64)] = 1
-            row[:] = np.packbits(flags).view(np.uint64)
+    def __init__(self, bits: np.ndarray, sizes: np.ndarray, rows: np.ndarray):
+        """``rows`` of a table of bitmaps and set sizes become the leaves."""
+        self.rows, bits, sizes = rows, bits[rows], sizes[rows]
         # Shingles that fell on a bit already set: a bound for shared shingles that shared bits don't show.
         hidden = sizes - np.bitwise_count(bits).sum(axis=1)
         self.levels = [(bits, sizes, sizes, hidden)]
@@ -208,36 +210,76 @@ def connect(ids: np.ndarray, labels: np.ndarray, second: np.ndarray, sets: list[
     for i, j in zip(order.tolist(), order[1:].tolist()):  # near copies of one text are mostly linked to their neighbour
         compare(i, j)
     sides = [order[~second[order]], order[second[order]]] if second.any() and not second.all() else [order, order]
-    trees = [SignatureTree([sets[i] for i in side], side) for side in (sides if sides[0] is not sides[1] else sides[:1])]
+    bits, sizes = np.stack([bitmap(s) for s in sets]), np.array([len(s) for s in sets])
+    trees = [SignatureTree(bits, sizes, side) for side in (sides if sides[0] is not sides[1] else sides[:1])]
     for pairs in candidate_pairs(trees[0], trees[-1], forest, percent):
         for i, j in zip(trees[0].rows[pairs[:, 0]].tolist(), trees[-1].rows[pairs[:, 1]].tolist()):
             compare(i, j)
     return links
 
 
-def links_in_cells(cells: DataFrame, percent: int) -> DataFrame:
-    """u, v: verified links that connect what is linked in each cell (key, i, j)."""
+def with_partner(labels: np.ndarray, second: np.ndarray, sizes: np.ndarray, bits: np.ndarray, percent: int) -> np.ndarray:
+    """Marks the rows of two blocks whose bitmap allows a link to a row of another component."""
+    order = np.lexsort((sizes, labels))
+    i, j = order[:-1], order[1:]
+    hidden = sizes - np.bitwise_count(bits).sum(axis=1)
+    most = np.minimum(np.bitwise_count(bits[i] & bits[j]).sum(axis=1) + np.minimum(hidden[i], hidden[j]), np.minimum(sizes[i], sizes[j]))
+    near = (labels[i] != labels[j]) & ((100 + percent) * most >= percent * (sizes[i] + sizes[j]))
+    found = np.zeros(len(order), bool)
+    found[i[near]] = found[j[near]] = True
+    forest = Forest(labels)
+    two = second.any() and not second.all()
+    for side, other in ((~second, second), (second, ~second)) if two else ((second == second, second == second),):
+        rest = order[side[order] & ~found[order]]
+        if len(rest):
+            x, y = SignatureTree(bits, sizes, rest), SignatureTree(bits, sizes, order[other[order]])
+            for pairs in candidate_pairs(x, y, forest, percent):
+                found[x.rows[pairs[:, 0]]] = found[y.rows[pairs[:, 1]]] = True
+    return found
+
+
+CELL = ["key", "i", "j"]
+
+
+def each_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[tuple]]]:
+    """Each cell with its rows, where a cell's rows follow each other; cells of one row are left out."""
+    held, cell = [], None
+    for batch in batches:
+        for key, i, j, *row in zip(*(c.to_pylist() for c in batch.columns)):
+            if [key, i, j] != cell:
+                if len(held) > 1:
+                    yield cell, held
+                held, cell = [], [key, i, j]
+            held.append(row)
+    if len(held) > 1:
+        yield cell, held
+
+
+def possible_links(cells: DataFrame, percent: int) -> DataFrame:
+    """The rows of each cell that may have a link there, by their bitmaps."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, cell = [], None
+        for cell, rows in each_cell(batches):
+            ids, labels, second, sizes, bits = (np.array(x) for x in zip(*((*r[:4], np.frombuffer(r[4], np.uint64)) for r in rows)))
+            kept = with_partner(labels, second, sizes, bits, percent)
+            if kept.any():
+                same = [pa.array([x] * int(kept.sum()), t) for x, t in zip(cell, (pa.int64(), pa.int32(), pa.int32()))]
+                yield pa.RecordBatch.from_arrays([*same, *(pa.array(x[kept]) for x in (ids, labels, second))], [*CELL, "id", "label", "second"])
 
-        def solve() -> pa.RecordBatch:
-            ids, labels, second, sets = zip(*held)
-            links = connect(np.array(ids), np.array(labels), np.array(second), [np.frombuffer(s, np.uint64) for s in sets], percent)
-            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["src", "dst"])
+    placed = cells.select(*CELL, "id", "label", "second", "n", "bitmap").repartition(*CELL).sortWithinPartitions(*CELL)
+    return placed.mapInArrow(run, "key long, i int, j int, id long, label long, second boolean")
 
-        for batch in batches:
-            for *now, row_id, label, second, found in zip(*(c.to_pylist() for c in batch.columns)):
-                if now != cell:
-                    if len(held) > 1:
-                        yield solve()
-                    held, cell = [], now
-                held.append((row_id, label, second, found))
-        if len(held) > 1:
-            yield solve()
 
-    order = ["key", "i", "j"]
-    return cells.select(*order, "id", "label", "second", "shingles").repartition(*order).sortWithinPartitions(*order).mapInArrow(run, "src long, dst long")
+def links_in_cells(cells: DataFrame, percent: int) -> DataFrame:
+    """src, dst: verified links that connect what is linked in each cell (key, i, j)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in each_cell(batches):
+            ids, labels, second, sets = zip(*rows)
+            links = connect(np.array(ids), np.array(labels), np.array(second), [np.frombuffer(s, np.uint64) for s in sets], percent)
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["src", "dst"])
+
+    return cells.select(*CELL, "id", "label", "second", "shingles").repartition(*CELL).sortWithinPartitions(*CELL).mapInArrow(run, "src long, dst long")
 
 
 def mixed_keys(keys: DataFrame) -> DataFrame:
@@ -245,11 +287,11 @@ def mixed_keys(keys: DataFrame) -> DataFrame:
 
     Of keys that hold the same classes, one is enough.
     """
-    members = F.struct(F.bit_xor(F.xxhash64("id")), F.bit_xor(F.xxhash64("id", F.lit(1))), F.count(F.lit(1)))
     found = keys.groupBy("key").agg(
-        F.min("band").alias("band"), F.min("label").alias("low"), F.max("label").alias("high"), members.alias("members"), F.sum("n").alias("total"))
-    once = found.where("low < high").groupBy("members").agg(F.min(F.struct("band", "key", "total")).alias("first"))
-    blocks = F.greatest(F.ceil(F.col("members.col3") / BLOCK_CLASSES), F.ceil(F.col("first.total") / BLOCK_SHINGLES)).cast("int")
+        F.min("band").alias("band"), F.min("label").alias("low"), F.max("label").alias("high"), F.bit_xor(F.xxhash64("id")).alias("members"),
+        F.count(F.lit(1)).alias("classes"), F.sum("n").alias("total"))
+    once = found.where("low < high").groupBy("members", "classes", "total", "low", "high").agg(F.min(F.struct("band", "key")).alias("first"))
+    blocks = F.greatest(F.ceil(F.col("classes") / BLOCK_CLASSES), F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int")
     return once.select("first.key", "first.band", blocks.alias("blocks"))
 
 
@@ -272,7 +314,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     wanted = cut_lineage(classes.select("doc", "n", "a", "b", "id").join(meeting.select("id").distinct(), "id", "left_semi"), "wanted_classes")
     one = ["doc", "n", "a", "b"]
     found = shingle_sets(docs, id_column, text_column, size, id_bits(wanted.select("doc"))).dropDuplicates(one)
-    sets = cut_lineage(found.join(wanted, one).select("id", "shingles"), "shingle_sets")
+    sets = cut_lineage(found.join(wanted, one).select("id", "n", "bitmap", "shingles"), "shingle_sets")
     links, labels = None, None
     for step in (meeting.where(F.col("band") < FIRST_BANDS), meeting):
         known = step.withColumn("label", F.col("id")) if labels is None else step.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
@@ -281,7 +323,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         placed = known.join(blocks, "key").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
             "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "label", (F.col("own") > F.col("other")).alias("second"))
-        found = cut_lineage(links_in_cells(cells.join(sets, "id"), percent), "links")
+        possible = cut_lineage(possible_links(cells.join(sets.drop("shingles"), "id"), percent), "possible_links")
+        found = cut_lineage(links_in_cells(possible.join(sets.select("id", "shingles"), "id"), percent), "links")
         links = found if links is None else links.unionByName(found)
         labels = cut_lineage(star_labels(links).select("id", F.col("cluster_id").alias("label")), "components")
     members = cut_lineage(classes.select("a", "b", "n", "doc", "id").join(labels, "id", "left").select(

@@ -57,6 +57,24 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_with_a_link_pass_the_bitmaps():
+    rng = np.random.default_rng(4)
+    base = [rng.integers(0, 2**64, rng.integers(1, 400), np.uint64) for _ in range(40)]
+    sets = [np.unique(rng.choice(base[k % 40], max(1, int(len(base[k % 40]) * rng.uniform(0.6, 1))), replace=False)) for k in range(160)]
+    bits, sizes, labels = np.stack([near_duplicates.bitmap(s) for s in sets]), np.array([len(s) for s in sets]), rng.integers(0, 100, 160)
+    for second in (np.zeros(160, bool), rng.random(160) < 0.4):
+        found = near_duplicates.with_partner(labels, second, sizes, bits, 75)
+        across = [(i, j) for i in range(160) for j in range(i) if labels[i] != labels[j] and (second[i] != second[j] or not second.any())]
+        linked = {x for i, j in across if near_duplicates.linked(sets[i], sets[j], 75) for x in (i, j)}
+        assert linked and found[list(linked)].all() and not found.all()
+
+
+def test_near_duplicates_in_several_blocks(docs, monkeypatch):
+    whole = {tuple(r) for r in near_duplicates.near_duplicates(docs).collect()}
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 3)
+    assert {tuple(r) for r in near_duplicates.near_duplicates(docs).collect()} == whole
+
+
 def test_near_duplicates_compare_every_text_of_an_id(spark):
     """The id 9 stands with three texts; two of them have a near copy each."""
     share_code(spark)
