@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegraph.functions import parse_id
-from tablegraph.operators import cleaning, pagerank
+from tablegraph.operators import cleaning, pagerank, profile
 from tablegraph.operators.component_updates import ComponentLog
 from tablegraph.operators.graph import Graph
 from tablegraph.operators.history import History
@@ -91,3 +91,43 @@ def group_practice_component_updates(spark: SparkSession, data_dir: str, path: s
     for release in release_names(rows):  # each builds on the one before
         log.add(links.where(F.col("release_month") == release), release)
     return log.read(spark).withColumnRenamed("step", "release_month")
+
+
+def column_drift(rows: DataFrame, releases: dict[str, int]) -> DataFrame:
+    """Per release but the first, and column, how far the shares of its texts are from those of the release before.
+
+    ``releases`` holds the number of rows of each release.  Every count of a text is used twice, for its own release and as the
+    past of the next one.  Shares are compared as products of whole numbers, so the order of the
+    rows has no effect on the sums.
+    """
+    names, whole = sorted(releases), "decimal(18,0)"
+    pairs = list(zip(names, names[1:]))
+    if not pairs:
+        return rows.sparkSession.createDataFrame([], "release_month string, column_name string, distance double, new_share double, "
+                                                     "gone_share double, empty_share double, previous_empty_share double")
+    following = F.create_map(*[F.lit(x) for pair in pairs for x in pair])
+    size, past_size = (F.create_map(*[F.lit(x) for pair in pairs for x in (pair[1], releases[pair[k]])])[F.col("release_month")] for k in (1, 0))
+    counts = profile.value_counts(profile.to_cells(rows, ALL_COLUMNS, ("release_month",)), ("release_month",))
+    sides = F.array(
+        F.struct("release_month", F.col("value_count").alias("now"), F.lit(0).cast("long").alias("before")),
+        F.struct(following[F.col("release_month")].alias("release_month"), F.lit(0).cast("long").alias("now"), F.col("value_count").alias("before")),
+    )
+    texts = counts.select("column_name", "value", F.inline(sides)).where(F.col("release_month").isNotNull() & (F.col("release_month") != names[0])).groupBy(
+        "release_month", "column_name", "value").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+    apart = F.abs(F.col("now").cast(whole) * past_size.cast(whole) - F.col("before").cast(whole) * size.cast(whole))
+    sums = texts.groupBy("release_month", "column_name").agg(
+        F.sum(apart).cast("double").alias("apart"),
+        *[F.sum(F.when(condition, F.col(count)).otherwise(0)).alias(name) for name, count, condition in (
+            ("new", "now", F.col("before") == 0), ("gone", "before", F.col("now") == 0),
+            ("empty", "now", F.col("value") == ""), ("past_empty", "before", F.col("value") == ""))])
+    return sums.select(
+        "release_month", "column_name", (F.col("apart") / (2 * size.cast("double") * past_size)).alias("distance"),
+        (F.col("new") / size).alias("new_share"), (F.col("gone") / past_size).alias("gone_share"),
+        (F.col("empty") / size).alias("empty_share"), (F.col("past_empty") / past_size).alias("previous_empty_share"))
+
+
+def release_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the values of every column shifted from one release to the next."""
+    rows = released(spark, data_dir)
+    sizes = {r["release_month"]: r["count"] for r in rows.groupBy("release_month").count().collect()}
+    return column_drift(rows, sizes)

@@ -3,10 +3,10 @@
 import pytest
 
 from compare import data_dir, diff, duckdb_rows
-from tablegraph.plans import directory_lines, other_tables, physicians, providers, registry, releases, streams
+from tablegraph.plans import directory_lines, identities, markets, other_tables, physicians, providers, registry, releases, streams
 from tablegraph.plans.reference_sql import available, reference_sql
 
-MODULES = (providers, directory_lines, registry, streams, other_tables, physicians, releases)
+MODULES = (providers, directory_lines, registry, streams, other_tables, physicians, releases, markets, identities)
 
 
 def job(name):
@@ -38,6 +38,7 @@ ODD_CHECKS = [
     "provider_lines_load", "hospital_registry_profile", "orders_column_profile", "hospital_vertex_property_conflicts",
     "group_practice_churn", "provider_history", "hospital_affiliation_repair", "hospital_shared_physicians", "physician_directory",
     "group_practice_page_rank_trend", "group_practice_component_updates",
+    "practice_market_concentration", "release_column_drift", "provider_identity_resolution",
 ]
 
 
