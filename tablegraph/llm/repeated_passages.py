@@ -2,10 +2,11 @@
 
 A sparse suffix array holds only the suffixes that start at minimisers: of every WINDOW
 runs of GRAM words, the one with the smallest hash.  The choice depends on the words alone,
-so copies of a passage keep the same suffixes.  Suffixes are sorted by their words, those that
-begin alike are compared, and a match is extended to the left and to the right.  The sorted
-order is cut by length, so a passage that very many documents share is split as well; what
-the parts have in common is then found by hashes of all runs of MINIMUM words in them.
+so copies of a passage keep the same suffixes.  Suffixes are sorted by their words and each is
+compared with its neighbour, which tells how far it matches others to the right; the words
+before the suffixes are sorted and compared alike, which extends the matches to the left.  The
+sorted order is cut by length, so a passage that very many documents share is split as well;
+what the parts have in common is then found by hashes of all runs of MINIMUM words in them.
 
 A passage of MINIMUM words or more has a minimiser within its first WINDOW places, from
 where HEAD words still match; suffixes whose first HEAD words occur once are left out before
@@ -108,27 +109,43 @@ def run_keys(head: np.ndarray, right: np.ndarray, left: np.ndarray) -> Iterator[
         yield mix(mix(head.view(np.uint64) + after[WINDOW - k]) + before[k])
 
 
+def common_words(ordered: np.ndarray) -> np.ndarray:
+    """How many words each row of a sorted table has in common with the row before it, from the first on."""
+    differ = np.ones((len(ordered), ordered.shape[1] + 1), bool)
+    differ[1:, :-1] = ordered[1:] != ordered[:-1]
+    return differ.argmax(axis=1)
+
+
 def compare(rows: pa.RecordBatch, unfinished: np.ndarray) -> pa.RecordBatch:
     """id, first and end of the words around each suffix that others in ``rows`` share, if MINIMUM or more.
 
+    ``rows`` are in suffix order, so those that share some words to the right follow each other,
+    and a neighbour with fewer in common ends them.  The same holds for the words to the left
+    in their own order.  Suffixes that stand together in both orders share a whole run.
     A run holds the whole head, so the runs of one suffix overlap and make one passage.  Where
     ``unfinished`` says that a head has suffixes elsewhere, each different run follows with its key.
     """
     ids, at, head = (rows.column(c).to_numpy() for c in ("id", "at", "head"))
     right, left = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint32).reshape(-1, WINDOW) for c in ("right", "left"))
+    to_right = np.where(np.diff(head, prepend=head[:1]) == 0, common_words(right), -1)
+    by_left = left.view(f"S{4 * WINDOW}").ravel().argsort()
+    to_left = common_words(left[by_left])
     reach_left, reach_right = np.zeros(len(head), np.int32), np.zeros(len(head), np.int32)
+    open_rows = np.flatnonzero(unfinished)
+    open_keys = run_keys(head[open_rows], right[open_rows], left[open_rows])
     runs, keys, firsts = [], [], []
-    for k, key in enumerate(run_keys(head, right, left)):
-        order = key.argsort()
-        same = np.flatnonzero(np.diff(key[order]) == 0)
+    for k, open_key in enumerate(open_keys):
+        alike = np.cumsum(to_right < WINDOW - k) * (len(head) + 1)
+        alike[by_left] += np.cumsum(to_left < k)
+        order = alike.argsort()
+        same = np.flatnonzero(np.diff(alike[order]) == 0)
         shared = order[np.union1d(same, same + 1)]
         reach_left[shared] = k
         reach_right[shared] = np.maximum(reach_right[shared], MINIMUM - k)
-        different = np.delete(order, same)
-        different = different[unfinished[different]]
-        runs.append(ids[different])
-        keys.append(key[different].view(np.int64))
-        firsts.append(at[different] - np.int32(k))
+        key, one = np.unique(open_key, return_index=True)
+        runs.append(ids[open_rows[one]])
+        keys.append(key.view(np.int64))
+        firsts.append(at[open_rows[one]] - np.int32(k))
     found, first = np.flatnonzero(reach_right), np.concatenate(firsts)
     columns = [[ids[found], *runs], [(at - reach_left)[found], first], [(at + reach_right)[found], first + np.int32(MINIMUM)]]
     key = pa.concat_arrays([pa.nulls(len(found), pa.int64()), pa.array(np.concatenate(keys))])

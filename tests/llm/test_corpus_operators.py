@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -238,6 +239,23 @@ def test_repeated_passages_equal_all_runs_of_fifty_words(spark):
     assert repeated_passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_suffixes_share_what_any_other_shares():
+    rng, width = np.random.default_rng(1), repeated_passages.WINDOW
+    for n in (1, 2, 60, 150):
+        right, left = (np.where(rng.random((n, width)) < 0.05, rng.integers(0, 3, (n, width)), common).astype(np.uint32) for common in (7, 0))
+        rows = sorted(zip(rng.integers(0, 3, n).tolist(), [w.tobytes() for w in right], [w.tobytes() for w in left], range(n)))
+        batch = pa.RecordBatch.from_pylist(
+            [{"id": i, "at": 100, "head": h, "right": r, "left": b} for h, r, b, i in rows],
+            pa.schema([("id", pa.int64()), ("at", pa.int32()), ("head", pa.int64()), ("right", pa.binary()), ("left", pa.binary())]))
+        want = []
+        for h, r, b, i in rows:
+            before = [k for k in range(width + 1) if any(
+                (h, r[: 4 * (width - k)], b[: 4 * k]) == (h2, r2[: 4 * (width - k)], b2[: 4 * k]) for h2, r2, b2, j in rows if j != i)]
+            want += [(i, 100 - max(before), 100 + repeated_passages.MINIMUM - min(before))] if before else []
+        found = repeated_passages.compare(batch, np.zeros(n, bool)).to_pylist()
+        assert [(f["id"], f["first"], f["end"]) for f in found] == want
+
+
 @pytest.mark.parametrize("held", [repeated_passages.HELD, 40])
 def test_repeated_passages_meet_across_parts_of_a_frequent_one(spark, monkeypatch, held):
     """Pairs of texts share eight words before 45 words that all texts hold; different words follow."""
