@@ -13,6 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablegraph.llm.workers import unused_name
 from tablegraph.session import cut_lineage, scratch_path
 
 
@@ -67,9 +68,13 @@ def new_index(spark: SparkSession) -> DigestIndex:
 
 
 def keep_unique(docs: DataFrame, index: DigestIndex, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay: one whole row for each text the index did not know."""
-    kept = index.add(docs, id_column, text_column).where("kept").select(F.col("digest").alias("_digest"), F.col("id").alias("_id"))
+    """The rows of ``docs`` that stay, with all their columns: one row for each text the index did not know.
+
+    A document that the index keeps for its text stays when it comes again, so a batch may be repeated.
+    """
+    kept = index.add(docs, id_column, text_column).where("kept").select(F.col("digest").alias("kept_digest"), F.col("id").alias("kept_id"))
     kept = cut_lineage(kept.distinct(), "kept_digests")
-    marked = docs.withColumn("_digest", text_digest(docs[text_column]))
-    same = (marked["_digest"] == kept["_digest"]) & marked[id_column].eqNullSafe(kept["_id"])
-    return marked.join(kept, same, "left_semi").dropDuplicates(["_digest"]).drop("_digest")
+    digest = unused_name(docs, "digest")
+    marked = docs.withColumn(digest, text_digest(docs[text_column]))
+    same = (marked[digest] == kept["kept_digest"]) & marked[id_column].eqNullSafe(kept["kept_id"])
+    return marked.join(kept, same, "left_semi").dropDuplicates([digest]).drop(digest)

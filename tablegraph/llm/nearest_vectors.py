@@ -76,19 +76,22 @@ def nearest(rows: DataFrame, is_query: F.Column, k: int = 20, id_column: str = "
 
     All rows but the query's own are candidates, ties go to the smaller id.  Rows without an
     id or a usable vector take no part; of rows that repeat an id and a vector one counts.
-    All vectors must have the same length.  The result is approximate where fewer than all
-    candidates are ranked exactly.
+    Vectors of another length than most take no part either; of equally frequent lengths the
+    larger one counts.  The result is approximate where fewer than all candidates are ranked
+    exactly.
     """
     named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("v"), is_query.alias("is_query"))
     named = named.where(F.col("id").isNotNull() & usable("v"))
+    usual = named.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    if not usual:
+        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    named = named.where(F.size("v") == usual["length"])
     # A result can hold no more than k + 1 rows of one vector, the smallest ids; one may be the query itself.
     copies = Window.partitionBy("v").orderBy("id")
     few = named.select("id", "v").distinct().withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
     vectors = cut_lineage(few.groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")), "vectors")
     found = vectors.count()
     schema = "query_id long, vec_id long, score double"
-    if not found:
-        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     pivots = np.array([r.v for r in vectors.select("v").orderBy(F.xxhash64("v")).limit(PIVOTS).collect()])
     shards = -(-found // SHARD_ROWS)
     queries = cut_lineage(named.where("is_query").select("id", "v").distinct(), "queries")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegraph.llm.text_hashes import word_hashes
+from tablegraph.llm.workers import unused_name
 
 Targets = Mapping[str, Mapping[str, float]]
 
@@ -143,10 +144,12 @@ def mix(docs: DataFrame, targets: Targets, share: float = 1.0, text_column: str
 
     ``targets`` names columns of ``docs`` or ``mix_topic``.  The sample is as large as the targets
     allow, up to ``share`` of all tokens.  Rows that repeat all their values
-    are drawn or left together.
+    are drawn or left together.  Columns of ``docs`` that have these four names already are replaced.
     """
+    docs = docs.drop("mix_tokens", "mix_topic", "mix_probability", "mix_drawn")
     profile = F.pandas_udf(text_profile, "tokens long, topic string")
-    known = docs.withColumn("_profile", profile(text_column)).select(
-        *[docs[c] for c in docs.columns], F.col("_profile.tokens").alias("mix_tokens"), F.col("_profile.topic").alias("mix_topic"))
+    found = unused_name(docs, "profile")
+    known = docs.withColumn(found, profile(text_column)).select(
+        *[docs[c] for c in docs.columns], F.col(f"{found}.tokens").alias("mix_tokens"), F.col(f"{found}.topic").alias("mix_topic"))
     known = known.withColumn("mix_probability", sampling_probability(known, targets, "mix_tokens", share))
     return known.withColumn("mix_drawn", drawn(F.col("mix_probability"), *docs.columns))

@@ -186,7 +186,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     # The ids of the examples are few by this bound, so they go to the documents and no text is shuffled.
     known = sample(labels.where(F.col(label_column) == 1).select(F.col(id_column).alias("id")).distinct(), TOXIC_SAMPLE)
     confirmed = F.broadcast(known.withColumnRenamed("id", "_id"))
-    toxic = cut_lineage(docs.join(confirmed, docs[id_column] == F.col("_id")).select(docs[text_column].alias("text")), "toxic_texts")
+    toxic = cut_lineage(docs.join(confirmed, docs[id_column] == confirmed["_id"]).select(docs[text_column].alias("text")), "toxic_texts")
     corpus = docs.select(docs[text_column].alias("text"), docs[id_column].alias("id"))
     prior = min(max(counts.toxic / max(1, counts.n), 1e-4), 0.9)
     bins = chosen_bins(toxic, corpus.select("text"), prior)

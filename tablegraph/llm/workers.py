@@ -23,3 +23,11 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder, for operators that run Python on the workers."""
     share_code(spark)
     return read_table(spark, data_dir, name)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
