@@ -26,6 +26,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder matches a path pattern."""
+    p, fs = _fs(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
 def same_file_system(spark: SparkSession, a: str, b: str) -> bool:
     """Whether a file can move from one path to the other without being copied."""
     return _fs(spark, a)[1].getUri().equals(_fs(spark, b)[1].getUri())

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over directory lines landing as Parquet files.
 
 The source is a landing folder that receives Parquet files of lines (line_id,
-file_name, line_no, landed_at, line).  Every job validates the header from the
+file_name, line_no, landed_at, line), or folders of such files.  Every job validates the header from the
 lines already landed before its first batch, keeps its progress in a checkpoint
 folder, and so resumes after a stop without losing or repeating input.
 
@@ -30,17 +30,25 @@ LINE_SCHEMA = "line_id bigint, file_name string, line_no int, landed_at timestam
 LINE_FILES = "provider_lines*.parquet"
 
 
+def _landed_paths(landing_dir: str, pattern: str) -> str:
+    # The pattern names what lies directly in the landing folder; a folder that it names is read whole.
+    return f"{landing_dir.rstrip('/')}/{pattern}"
+
+
 def landed_lines(spark: SparkSession, landing_dir: str, pattern: str = LINE_FILES) -> DataFrame:
     """The lines landed so far, as a batch table."""
-    return spark.read.schema(LINE_SCHEMA).option("pathGlobFilter", pattern).parquet(landing_dir)
+    landed = _landed_paths(landing_dir, pattern)
+    if not files.any_path(spark, landed):
+        return spark.createDataFrame([], LINE_SCHEMA)
+    return spark.read.schema(LINE_SCHEMA).parquet(landed)
 
 
 def line_stream(spark: SparkSession, landing_dir: str, pattern: str = LINE_FILES, files_per_batch: int | None = None) -> DataFrame:
     """The landing folder as a stream of lines."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(LINE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    return reader.parquet(_landed_paths(landing_dir, pattern))
 
 
 def header_of(spark: SparkSession, landing_dir: str, pattern: str = LINE_FILES) -> csv_lines.Header:

@@ -118,6 +118,22 @@ def test_stream_stopped_and_started_again_equals_reference_sql(spark, landing, s
     assert not problems, problems
 
 
+@pytest.mark.parametrize("name", ["clean"])
+def test_stream_reads_a_line_table_landed_as_a_folder_of_files(spark, landing, scratch, name):
+    folder = data_dir("sf0.001")
+    table = pq.read_table(f"{folder}/provider_lines.parquet")
+    half = table.num_rows // 2
+    os.makedirs(f"{landing}/provider_lines.parquet")
+    pq.write_table(table.slice(0, half), f"{landing}/provider_lines.parquet/part-000.parquet")
+    pq.write_table(table.slice(half), f"{landing}/provider_lines.parquet/part-001.parquet")
+    pq.write_table(table.slice(0, 1), f"{landing}/other.parquet")  # not a line file by its name
+    start, read = JOBS[name]
+    start(spark, landing, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    _, expected = duckdb_rows(reference_sql(f"provider_lines_stream_{name}"), folder)
+    problems = diff([tuple(r) for r in read(spark, f"{scratch}/out").collect()], expected)
+    assert not problems, problems
+
+
 def test_upsert_touches_only_the_buckets_of_its_keys(spark, scratch):
     table = ls.KeyedTable(f"{scratch}/table", ["k"], buckets=8)
 
