@@ -118,7 +118,7 @@ def test_stream_stopped_and_started_again_equals_reference_sql(spark, landing, s
     assert not problems, problems
 
 
-@pytest.mark.parametrize("name", ["clean", "file_audit"])
+@pytest.mark.parametrize("name", ["clean", "file_audit", "group_members"])
 def test_stream_reads_a_line_table_landed_as_a_folder_of_files(spark, landing, scratch, name):
     folder = data_dir("sf0.001")
     table = pq.read_table(f"{folder}/provider_lines.parquet")
