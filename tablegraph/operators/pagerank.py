@@ -12,6 +12,8 @@ checkpointed, so each round shuffles only the small sending side.  A vertex whos
 out-edges exceed ``edges_per_task`` has them spread over several salt buckets and
 sends one copy of its delta to each, so a hub's edges never sit in one task.
 Each round is written once to the shared checkpoint folder.
+
+``stationary_page_rank`` finds the fixed point instead, over the same edge table.
 """
 
 from __future__ import annotations
@@ -78,18 +80,22 @@ def bucketed(df: DataFrame, buckets: int, keys: list[str], table: str) -> DataFr
     return spark.table(table)
 
 
-def _step(current: DataFrame, edges: DataFrame, tol: float, reset: float) -> DataFrame:
-    """Deltas received from the vertices of ``current`` whose delta exceeds ``tol``."""
-    sender = current.where(F.col("delta") > tol).select(
+def _received(current: DataFrame, edges: DataFrame, value: str) -> DataFrame:
+    """What the ``value`` of every vertex of ``current`` brings to its neighbours: id, salts, received."""
+    # The senders are the small side; hashing them spares sorting all edges in every round.
+    sender = current.select(
         F.col("id").alias("src"),
         F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
-        "delta",
-    )
-    return (
-        sender.join(edges, ["src", "salt"])
-        .groupBy(F.col("dst").alias("id"), F.col("dst_salts").alias("salts"))
-        .agg((F.lit(1.0 - reset) * F.sum(F.col("delta") * F.col("w"))).alias("delta"))
-    )
+        F.col(value).alias("sent"),
+    ).hint("shuffle_hash")
+    return sender.join(edges, ["src", "salt"]).select(
+        F.col("dst").alias("id"), F.col("dst_salts").alias("salts"), (F.col("sent") * F.col("w")).alias("received"))
+
+
+def _step(current: DataFrame, edges: DataFrame, tol: float, reset: float) -> DataFrame:
+    """Deltas received from the vertices of ``current`` whose delta exceeds ``tol``."""
+    received = _received(current.where(F.col("delta") > tol), edges, "delta")
+    return received.groupBy("id", "salts").agg((F.lit(1.0 - reset) * F.sum("received")).alias("delta"))
 
 
 def _path_exists(spark, path: str) -> bool:
@@ -98,22 +104,23 @@ def _path_exists(spark, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def propagate(
-    first: DataFrame, edges: DataFrame, tol: float, reset: float, rounds_per_job: int = 4
-) -> DataFrame:
+#: Up to this many vertices, starting a job costs more than computing a round again.
+SMALL_GRAPH = 100_000
+
+
+def propagate(first: DataFrame, edges: DataFrame, tol: float, reset: float) -> DataFrame:
     """Run the delta recurrence from ``first`` (id, salts, delta); return id, page_rank.
 
     Deltas are written to the shared checkpoint folder, partitioned by round and
-    by whether they still exceed the tolerance.  Each job reads the active part of
-    the last written round and computes the next ``rounds_per_job`` rounds as one
-    plan (the shuffle of each intermediate round is reused, not recomputed), so
-    lineage stays short and per-job overhead is paid once per several rounds.
-    The loop ends when the last round has no active part; the ranks are the sums
-    over all rounds.
+    by whether they still exceed the tolerance, and each job starts from the active
+    part of the last written round.  A job computes one round, so that none is computed
+    twice; only on a small graph does it compute four.  The loop ends when the last round
+    has no active part; the ranks are the sums over all rounds.
     """
     spark = first.sparkSession
     base = scratch_path(spark, "page_rank")
     flag = (F.col("delta") > tol).alias("active")
+    rounds_per_job = 4 if first.count() <= SMALL_GRAPH else 1
 
     def write(frames: list[tuple[int, DataFrame]]) -> None:
         parts = [f.select("id", "salts", "delta", F.lit(r).alias("round"), flag) for r, f in frames]
@@ -125,7 +132,7 @@ def propagate(
     write([(0, first)])
     last = 0
     while _path_exists(spark, f"{base}/round={last}/active=true"):
-        current = spark.read.parquet(f"{base}/round={last}/active=true")
+        current = spark.read.schema(first.schema).parquet(f"{base}/round={last}/active=true")
         frames = []
         for j in range(1, rounds_per_job + 1):
             current = _step(current, edges, tol, reset)
@@ -136,6 +143,30 @@ def propagate(
     return deltas.groupBy("id").agg(F.sum("delta").alias("page_rank"))
 
 
+def solve(first: DataFrame, edges: DataFrame, tol: float, reset: float) -> DataFrame:
+    """The fixed point of the ranks, from a first guess ``first`` (id, salts, rank); return id, page_rank.
+
+    Edges lead both ways, so the eigenvalues of the propagation are real and at most
+    ``1 - reset`` in size, and Chebyshev's iteration applies: it steps beyond the plain
+    update by a factor ``w``, which needs about a quarter of the plain update's rounds.
+    The loop ends when no rank changes by more than ``tol``, or by that share of a rank above 1,
+    since the sums of a large rank are no more exact than that.
+    """
+    spark = first.sparkSession
+    base = scratch_path(spark, "stationary_page_rank")
+    current, last, w = first.withColumn("past", F.lit(0.0)), 0, 1.0
+    while True:
+        own = current.select("id", "salts", (w * reset + (1.0 - w) * F.col("past")).alias("rank"), F.col("rank").alias("past"))
+        received = _received(current, edges, "rank").select("id", "salts", (w * (1.0 - reset) * F.col("received")).alias("rank"), F.lit(0.0).alias("past"))
+        path = f"{base}/round={last}"
+        own.unionByName(received).groupBy("id", "salts").agg(F.sum("rank").alias("rank"), F.sum("past").alias("past")).write.parquet(path)
+        current = spark.read.parquet(path)
+        if current.where(F.abs(F.col("rank") - F.col("past")) > tol * F.greatest(F.lit(1.0), "rank")).isEmpty():
+            return current.select("id", F.col("rank").alias("page_rank"))
+        w = 1.0 / (1.0 - (1.0 - reset) ** 2 * w / (4.0 if last else 2.0))
+        last += 1
+
+
 def page_rank(
     g: Graph,
     tol: float = 0.001,
@@ -161,6 +192,19 @@ def page_rank(
     return ranks
 
 
+def stationary_page_rank(g: Graph, tol: float = 1e-9, reset: float = 0.15, edges_per_task: int = 1_000_000) -> DataFrame:
+    """Stationary ranks of every vertex of a graph whose edges lead both ways: id, page_rank."""
+    table = edge_table_name()
+    try:
+        edges, salts = salted_edges(g, edges_per_task, table=table)
+        first = salts.select("id", "salts", F.lit(reset).alias("rank"))
+        if first.isEmpty():
+            return first.select("id", F.col("rank").alias("page_rank"))
+        return solve(first, edges, tol, reset)
+    finally:
+        g.edges.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def rescale(ranks: DataFrame) -> DataFrame:
     """Ranks times N / S, so that they sum to the vertex count N."""
     row = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("page_rank").alias("s")).first()

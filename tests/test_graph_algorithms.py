@@ -130,6 +130,37 @@ def test_converged_page_rank_solves_the_system(spark, group_graph):
     assert r.sum() == pytest.approx(len(ids) - 0.85 * isolated, rel=1e-5)
 
 
+def test_rounds_of_a_large_graph_are_computed_once(spark, monkeypatch):
+    g = pairs_graph(spark, [(1, 10), (2, 10), (3, 10), (3, 11)])
+    expected = {r.id: r.page_rank for r in pagerank.page_rank(g, tol=0.05).collect()}
+    starts = []
+    step = pagerank._step
+    monkeypatch.setattr(pagerank, "SMALL_GRAPH", 1)
+    monkeypatch.setattr(pagerank, "_step", lambda current, *a: starts.append(current._jdf.queryExecution().optimizedPlan().toString()) or step(current, *a))
+    got = {r.id: r.page_rank for r in pagerank.page_rank(g, tol=0.05).collect()}
+    assert got == pytest.approx(expected, abs=1e-12)
+    assert len(starts) > 3
+    assert not any("Join" in plan for plan in starts)  # each starts from the stored round before
+
+
+def test_stationary_ranks_take_few_rounds_and_solve_the_system(spark, monkeypatch):
+    rounds = []
+    received = pagerank._received
+    monkeypatch.setattr(pagerank, "_received", lambda *a: rounds.append(1) or received(*a))
+    rows = [(i, 1000 + i % 7) for i in range(60)] + [(i, 1003) for i in range(0, 60, 5)] + [(7, 7), (2000, None)]
+    got = {r.id: r.page_rank for r in pagerank.stationary_page_rank(pairs_graph(spark, rows)).collect()}
+    ids = sorted({v for row in rows for v in row if v is not None})
+    index = {v: i for i, v in enumerate(ids)}
+    links = np.zeros((len(ids), len(ids)))
+    for a, b in rows:
+        if b is not None:
+            links[index[b], index[a]] += 1
+            links[index[a], index[b]] += 1
+    expected = np.linalg.solve(np.eye(len(ids)) - 0.85 * links / np.maximum(links.sum(0), 1), np.full(len(ids), 0.15))
+    assert [got[v] for v in ids] == pytest.approx(list(expected), abs=1e-8)
+    assert len(rounds) < 50  # the plain update takes more than 100
+
+
 def test_components_match_union_find(group_graph):
     g, ids, edges = group_graph
     expected = _union_find(ids, edges)
