@@ -274,9 +274,9 @@ def group_practice_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- graph algorithms
 
 
-def _ranks(spark, data_dir, spec, **kw) -> tuple[graph.Graph, DataFrame]:
+def _ranks(spark, data_dir, spec) -> tuple[graph.Graph, DataFrame]:
     g = graph_of(spark, data_dir, spec)
-    return g, pagerank.page_rank(g, tol=kw.pop("tol", TOLERANCE), reset=RESET, **kw)
+    return g, pagerank.page_rank(g, tol=TOLERANCE, reset=RESET)
 
 
 def group_practice_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,17 +292,13 @@ def page_rank_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_practice_page_rank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stationary ranks: the same propagation carried on until deltas are below 1e-9.
-
-    The delta series is the Neumann series of the linear system, so stopping at a
-    tiny tolerance leaves a residual far below the requested 1e-4 relative error.
-    """
-    return rounded_ranks(_ranks(spark, data_dir, GROUP_PRACTICE, tol=1e-9)[1])
+    """Stationary ranks: the linear system solved until no rank changes by more than 1e-9."""
+    return rounded_ranks(pagerank.stationary_page_rank(graph_of(spark, data_dir, GROUP_PRACTICE), tol=1e-9, reset=RESET))
 
 
 def hospital_page_rank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stationary ranks of the provider-hospital graph, found in the same way."""
-    return rounded_ranks(_ranks(spark, data_dir, HOSPITAL, tol=1e-9)[1])
+    return rounded_ranks(pagerank.stationary_page_rank(graph_of(spark, data_dir, HOSPITAL), tol=1e-9, reset=RESET))
 
 
 def top_ranked_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
