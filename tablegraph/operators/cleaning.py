@@ -33,6 +33,16 @@ def deny_substrings(c: Column | str, words: Iterable[str]) -> Column:
     return (c == F.lit("")) | ~hit
 
 
+def equal_rows_together(df: DataFrame) -> DataFrame:
+    """The same rows, shuffled so that equal ones lie in one partition.
+
+    A grouping by all columns then needs no further shuffle.  Without this step each task first
+    gathers the distinct rows of everything it reads, which grows with the files; here
+    a task holds the rows of one partition.
+    """
+    return df.repartition(*[F.col(f"`{c}`") for c in df.columns])
+
+
 def clean(df: DataFrame, predicate: Column, columns: Sequence[str]) -> DataFrame:
     """Keep rows passing the predicate, project to ``columns``, drop repeated rows.
 

@@ -94,7 +94,7 @@ def physician_rule_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct landed row once, NULL written as ''."""
-    return records(spark, data_dir).distinct()
+    return cleaning.equal_rows_together(records(spark, data_dir)).distinct()
 
 
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:

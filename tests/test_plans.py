@@ -1,5 +1,6 @@
 """Physical plans: no Python evaluation, pruned scans, bounded top-k, bucketed edges."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
@@ -27,6 +28,14 @@ def test_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<npi:string>" in text
 
 
+@pytest.mark.parametrize("job", [providers.distinct_rows])
+def test_whole_rows_are_shuffled_before_they_are_compared(spark, job):
+    text = plan_text(job(spark, data_dir("sf0.001")))
+    assert text.count("Exchange") == 1
+    above, below = text.split("Exchange")
+    assert "HashAggregate" in above and "Aggregate" not in below
+
+
 def test_page_rank_round_shuffles_only_the_sender(spark):
     g = providers.graph_of(spark, data_dir("sf0.001"), GROUP_PRACTICE)
     edges, salts = pagerank.salted_edges(g, table="edges_of_plan_test")
