@@ -99,7 +99,8 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows occurring more than once: npi, group_pac_id, line1_street, occurrences."""
-    counts = records(spark, data_dir).groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("occurrences"))
+    rows = cleaning.equal_rows_together(records(spark, data_dir).select(*ALL_COLUMNS))
+    counts = rows.groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("occurrences"))
     return counts.where(F.col("occurrences") > 1).select("npi", "group_pac_id", "line1_street", "occurrences")
 
 

@@ -28,7 +28,7 @@ def test_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<npi:string>" in text
 
 
-@pytest.mark.parametrize("job", [providers.distinct_rows])
+@pytest.mark.parametrize("job", [providers.distinct_rows, providers.duplicate_row_report])
 def test_whole_rows_are_shuffled_before_they_are_compared(spark, job):
     text = plan_text(job(spark, data_dir("sf0.001")))
     assert text.count("Exchange") == 1
