@@ -26,7 +26,9 @@ def to_cells(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[s
     as_text = df.select(*[F.col(f"`{b}`") for b in by], *[text_cell(F.col(f"`{c}`"), types[c]).alias(c) for c in cols])
     if not cols:
         raise ValueError("no columns to profile")
-    return as_text.unpivot(list(by), cols, "column_name", "value")
+    # Unlike the output of unpivot, Spark knows these cells again when a plan uses them twice.
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in cols])
+    return as_text.select(*[F.col(f"`{b}`") for b in by], F.inline(cells))
 
 
 def value_counts(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:

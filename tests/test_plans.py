@@ -36,6 +36,13 @@ def test_whole_rows_are_shuffled_before_they_are_compared(spark, job):
     assert "HashAggregate" in above and "Aggregate" not in below
 
 
+def test_grouped_profile_shuffles_value_counts_once(spark):
+    df = providers.profile_by_group_practice(spark, data_dir("sf0.001"))
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    assert sum("Exchange hashpartitioning(group_pac_id" in line and "value#" in line and "Reused" not in line for line in final.splitlines()) == 1
+
+
 def test_page_rank_round_shuffles_only_the_sender(spark):
     g = providers.graph_of(spark, data_dir("sf0.001"), GROUP_PRACTICE)
     edges, salts = pagerank.salted_edges(g, table="edges_of_plan_test")
