@@ -65,18 +65,26 @@ def cleaned_rows(lines: DataFrame, header: csv_lines.Header) -> DataFrame:
 #: Keeps state on the executors' disks, so that it may outgrow their memory.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: Every partition of every stateful step is a store with open files and threads on an executor, for as
+#: long as the stream runs, so their number follows the cores and not the partitions of a batch shuffle.
+STATE_PARTITIONS_PER_CORE = 2
+
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, output_mode: str = "append", sink=None, path=None) -> StreamingQuery:
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     w = w.trigger(**(trigger or {"availableNow": True}))
     w = w.foreachBatch(sink) if sink is not None else w.format("parquet").option("path", path)
-    conf, key = df.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
-    before = conf.get(key)
-    conf.set(key, STATE_STORE)  # a query takes the settings that hold when it starts
+    conf, most = df.sparkSession.conf, STATE_PARTITIONS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
+    partitions = "spark.sql.shuffle.partitions"
+    settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE, partitions: str(min(int(conf.get(partitions)), most))}
+    before = {key: conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():  # a query takes the settings that hold when it starts
+            conf.set(key, value)
         return w.start()
     finally:
-        conf.set(key, before)
+        for key, value in before.items():
+            conf.set(key, value)
 
 
 class KeyedTable:

@@ -134,6 +134,21 @@ def test_stream_reads_a_line_table_landed_as_a_folder_of_files(spark, landing, s
     assert not problems, problems
 
 
+@pytest.mark.parametrize("name", ["file_audit"])
+def test_state_stores_of_a_stream_follow_the_cores(spark, landing, scratch, name):
+    land_in_parts(f"{data_dir('sf0.001')}/provider_lines.parquet", landing, 1)
+    key, most = "spark.sql.shuffle.partitions", ls.STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    before = spark.conf.get(key)
+    spark.conf.set(key, most + 5)
+    try:
+        JOBS[name][0](spark, landing, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+        assert spark.conf.get(key) == str(most + 5)
+    finally:
+        spark.conf.set(key, before)
+    for step in os.listdir(f"{scratch}/ckpt/state"):
+        assert len([p for p in os.listdir(f"{scratch}/ckpt/state/{step}") if p.isdigit()]) == most
+
+
 def test_upsert_touches_only_the_buckets_of_its_keys(spark, scratch):
     table = ls.KeyedTable(f"{scratch}/table", ["k"], buckets=8)
 
