@@ -134,7 +134,7 @@ def test_stream_reads_a_line_table_landed_as_a_folder_of_files(spark, landing, s
     assert not problems, problems
 
 
-@pytest.mark.parametrize("name", ["file_audit", "group_members"])
+@pytest.mark.parametrize("name", ["file_audit", "group_members", "profile"])
 def test_state_stores_of_a_stream_follow_the_cores(spark, landing, scratch, name):
     land_in_parts(f"{data_dir('sf0.001')}/provider_lines.parquet", landing, 1)
     key, most = "spark.sql.shuffle.partitions", ls.STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
