@@ -9,6 +9,7 @@ the ids of the words it has met and asks the library only for new ones.  Of at m
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -23,10 +24,20 @@ WHITE_SPACE = [chr(c) for c in (9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x1680, *rang
 
 #: Two of them in a row, the second a plain space: the next word may then lose its space.
 SPACE_RUNS = [c + " " for c in WHITE_SPACE]
+ASCII_SPACE_RUNS = [x for x in SPACE_RUNS if x.isascii()]
 
 #: Python's ``str.split`` cuts at these as well; the library does not.
 SEPARATORS = [chr(c) for c in range(0x1C, 0x20)]
 
+#: A line break between two words, which is a word of its own where white space counts.
+LINE_BREAK = re.compile(r"\n(?<=\S\n)(?=\S)")
+
+#: Signs that form a word of their own after letters.
+SIGNS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+
+#: With such a mark a small letter may become another letter than the capital does.
+COMBINING_MARK = re.compile("[\u0300-\u036f]")
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; the folder defaults to the one TOKENIZER_DIR names."""
@@ -46,6 +57,10 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.keeps_space = self.tokenizer.normalizer is None
+        vocabulary = self.vocabulary()
+        #: True for the line break where white space counts, otherwise for the ids that end a word.
+        self.edge = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.edge[[i for token, i in vocabulary.items() if (token == "\u010a" if self.keeps_space else token.endswith("</w>"))]] = True
         self.known = RecentWords(WORDS_KEPT)
 
     def vocabulary(self) -> dict[str, int]:
@@ -58,11 +73,11 @@ class Encoder:
             self.known.make_room()
             words = [self._words(t) for t in texts[k : k + 200]]
             ids = [w if isinstance(w, bytes) else self.known.find(w) for w in words]
-            new = {w for ws, found in zip(words, ids) if not isinstance(found, bytes) and None in found for w, i in zip(ws, found) if i is None}
-            self._learn(set(self.known.unknown(new)))
-            for ws, found in zip(words, ids):
-                if not isinstance(found, bytes) and None in found:
-                    found = self.known.find(ws)
+            gaps = [[] if isinstance(found, bytes) or None not in found else [n for n, i in enumerate(found) if i is None] for found in ids]
+            self._learn(set(self.known.unknown({ws[n] for ws, gap in zip(words, gaps) for n in gap})))
+            for ws, found, gap in zip(words, ids, gaps):
+                for n, i in zip(gap, self.known.find([ws[n] for n in gap])):
+                    found[n] = i
                 out.append(found if isinstance(found, bytes) else b"".join(found))
         return out
 
@@ -70,43 +85,46 @@ class Encoder:
         """The words of a text, or the ids at once where white space stands in unusual runs."""
         if not text:
             return []
-        if any(x in text for x in (SPACE_RUNS if self.keeps_space else SEPARATORS)):
+        runs = ASCII_SPACE_RUNS if text.isascii() else SPACE_RUNS
+        if any(x in text for x in ([*runs, "\0"] if self.keeps_space else SEPARATORS)):
             return self._plain([text])[0]
         if not self.keeps_space:
-            return text.split()
-        first, *rest = text.split(" ")
-        rest = [" " + w for w in rest]
-        return [first, *rest] if first else rest
+            return self._small(text).split()
+        words = LINE_BREAK.sub("\0\n\0", text).replace(" ", "\0 ").split("\0")
+        return words if words[0] else words[1:]
+
+    def _small(self, text: str) -> str:
+        """The text with A-Z as small letters, which the vocabulary's own lower-casing leaves as they are."""
+        if text.isascii():
+            return text.lower()
+        return text if COMBINING_MARK.search(text) else text.encode().lower().decode()
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words; a full stop or comma after letters is a word of its own."""
-        marked = {w: w[-1] for w in words if w[-1] in ".,;:!?" and w[:-1].strip().isalpha()}
-        wanted = (words - marked.keys()) | {w[:-1] for w in marked} | set(marked.values())
-        wanted = self.known.unknown(wanted)
-        letters = [w for w in wanted if w.strip().isalpha()]
-        self._learn_letters(letters)
+        """Encode new words; signs after letters are a word of their own."""
+        stems = {w: w.rstrip(SIGNS) for w in words if w[-1] in SIGNS}
+        marked = {w: (stem, w[len(stem) :]) for w, stem in stems.items() if stem.removeprefix(" ").isalpha()}
+        wanted = self.known.unknown((words - marked.keys()).union(*marked.values()))
+        self._learn_letters([w for w in wanted if w.removeprefix(" ").isalpha()])
         others = self.known.unknown(wanted)
         self.known.learn(dict(zip(others, self._plain(others))))
-        parts = self.known.find([x for w in marked for x in (w[:-1], w[-1])])
+        parts = self.known.find([x for pair in marked.values() for x in pair])
         self.known.learn({w: a + b for w, a, b in zip(marked, parts[::2], parts[1::2])})
 
     def _learn_letters(self, words: list[str]) -> None:
         """Encode words of letters only as one text, which costs less than one by one."""
-        spaced = [w for w in words if w[0] == " "] if self.keeps_space else words
-        joined = "".join(spaced) if self.keeps_space else " ".join(spaced)
-        if not spaced:
+        if not words:
             return
-        found = self.tokenizer.encode(joined, add_special_tokens=False)
-        ids, word = np.array(found.ids, "<u4"), np.array(found.word_ids, np.int64)
-        starts = np.flatnonzero(np.diff(word, prepend=-1))
-        if len(starts) != len(spaced):  # a letter that becomes several signs when lower-cased
+        data = self._plain([("\n" if self.keeps_space else " ").join(words) + "\n"])[0]
+        edges = np.flatnonzero(self.edge[np.frombuffer(data, "<u4")])
+        if len(edges) != len(words):  # a letter that becomes several signs when lower-cased
             return
-        data, ends = ids.tobytes(), [*(starts[1:] * 4).tolist(), 4 * len(ids)]
-        self.known.learn({w: data[a:b] for w, a, b in zip(spaced, (starts * 4).tolist(), ends)})
+        starts = [0, *((edges + 1) * 4).tolist()]
+        ends = ((edges + (not self.keeps_space)) * 4).tolist()
+        self.known.learn({w: data[a:b] for w, a, b in zip(words, starts, ends)})
 
 
 _ENCODERS: dict[str, Encoder] = {}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablegraph.llm import (
     exact_duplicates, near_duplicates, nearest_vectors, repeated_passages, secret_scan, sequence_packing, source_mixing, token_files, toxicity, url_trust)
-from tablegraph.llm.tokenization import encoder, vocabulary_file
+from tablegraph.llm.tokenization import Encoder, encoder, vocabulary_file
 from tablegraph.llm.workers import share_code
 
 WORDS = [f"w{i}" for i in range(3000)]
@@ -108,6 +108,18 @@ def test_encoding_equals_the_library(docs, name):
     assert [np.frombuffer(x, "<u4").tolist() for x in enc.encode(texts)] == want
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_signs_and_line_breaks_leave_a_word_known(name, monkeypatch):
+    enc = Encoder(vocabulary_file(name))
+    asked, plain = [], enc._plain
+    monkeypatch.setattr(enc, "_plain", lambda texts: asked.extend(texts) or plain(texts))
+    texts = ["stone stone*** stone&&& stone### stone\nstone, stone", "stone\n\n, H\u0331 T\u0308a \u00c9COLE E\u0301cole"]
+    want = [e.ids for e in enc.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in enc.encode(texts[:1])] == want[:1]
+    assert "".join(asked).count("stone") <= 2  # with a space before it and without
+    assert [np.frombuffer(x, "<u4").tolist() for x in enc.encode(texts)] == want
+
+
 def test_packing_places_every_token_once(docs):
     vocabulary = vocabulary_file("word_bpe_49k.json")
     got = sequence_packing.pack(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), vocabulary, size=256).collect()
