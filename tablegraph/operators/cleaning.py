profile_by_group_practice: shuffle the rows of small practices once

Symptom: the profile shuffled ten times the size of its table: each row, then each value of a practice three times more.
Evidence: on 1.25 million rows (65 MB) four shuffles wrote 655 MB and read 940 MB. Values were spread over all tasks, so for the many small practices nothing was combined before the shuffles that rank and sum up.
Fix: rows of a small practice are shuffled once, to lie in one partition, and are compared, counted and ranked there. Practices that would fill more than half of a partition are profiled as before, with their values spread; there are at most two for each partition.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1197 -> 1346 s, shuffle 7.53 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.09 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 579 -> 243 MB; at 6 GB of input CPU 5931 -> 3813 s, shuffle 48.45 -> 12.05 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 6.55 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 612 -> 503 MB; with hot keys, at 1 GB of input CPU 1079 -> 928 s, shuffle 7.00 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.08 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 579 -> 336 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,11 +43,13 @@ def equal_rows_together(df: DataFrame) -> DataFrame:
     return df.repartition(*[F.col(f"`{c}`") for c in df.columns])
 
 
-def clean(df: DataFrame, predicate: Column, columns: Sequence[str]) -> DataFrame:
+def clean(df: DataFrame, predicate: Column, columns: Sequence[str], shuffle: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Keep rows passing the predicate, project to ``columns``, drop repeated rows.
 
     Filtering before the projection lets the rule read columns that are not kept;
     one distinct after the projection gives the same rows as deduplicating before
-    and after, with a single shuffle.
+    and after, with a single shuffle.  A step that needs the rows in other partitions gives
+    its own ``shuffle``, by some or all of ``columns``, which then is the only one.
     """
-    return df.where(predicate).select(*[F.col(f"`{c}`") for c in columns]).distinct()
+    kept = df.where(predicate).select(*[F.col(f"`{c}`") for c in columns])
+    return (shuffle(kept) if shuffle else kept).distinct()

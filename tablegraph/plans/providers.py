@@ -8,6 +8,8 @@ checkpoint folder and return the stored copy.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,14 +50,14 @@ def physician_rule(credential: str = "credential", specialty: str = "primary_spe
         specialty, NON_PHYSICIAN_SPECIALTY_WORDS)
 
 
-def clean_rows(rows: DataFrame) -> DataFrame:
+def clean_rows(rows: DataFrame, shuffle: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Physician rows, the 24 kept columns, each distinct row once."""
-    return cleaning.clean(rows, physician_rule(), KEPT_COLUMNS)
+    return cleaning.clean(rows, physician_rule(), KEPT_COLUMNS, shuffle)
 
 
-def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned(spark: SparkSession, data_dir: str, shuffle: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The cleaned provider rows (not stored)."""
-    return clean_rows(records(spark, data_dir))
+    return clean_rows(records(spark, data_dir), shuffle)
 
 
 def graph_of(spark: SparkSession, data_dir: str, spec) -> graph.Graph:
@@ -186,8 +188,17 @@ def profile_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_by_group_practice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile of the cleaned rows of each group practice text, 23 columns per group."""
-    return _profile_by(spark, data_dir, "group_pac_id")
+    """Profile of the cleaned rows of each group practice text, 23 columns per group.
+
+    Most practices are small: their rows are shuffled once, to lie together.  Only the values of the few
+    large ones are spread over all tasks.
+    """
+    key = "group_pac_id"
+    cols = [c for c in KEPT_COLUMNS if c != key]
+    large = F.col(key).isin(profile.large_groups(records(spark, data_dir), key))
+    small = cleaned(spark, data_dir, lambda rows: profile.groups_together(rows, key)).where(~large)
+    return profile.profile_whole_groups(small, TOP_VALUES, cols, key).unionByName(
+        profile.profile(cleaned(spark, data_dir).where(large), TOP_VALUES, cols, [key]))
 
 
 # ---------------------------------------------------------------- graphs

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from tablegraph.operators import pagerank
+from tablegraph.operators import pagerank, profile
 from tablegraph.plans import providers
-from tablegraph.plans.provider_schema import GROUP_PRACTICE
+from tablegraph.plans.provider_schema import ALL_COLUMNS, GROUP_PRACTICE, KEPT_COLUMNS
 
 
 def plan_text(df) -> str:
@@ -43,6 +43,29 @@ def test_grouped_profile_shuffles_value_counts_once(spark):
     assert sum("Exchange hashpartitioning(group_pac_id" in line and "value#" in line and "Reused" not in line for line in final.splitlines()) == 1
 
 
+def test_profile_of_whole_groups_shuffles_nothing(spark):
+    rows = spark.createDataFrame([("a", "1", "x"), ("a", "2", None), ("b", "1", "x")], "g string, v string, w string")
+    text = plan_text(profile.profile_whole_groups(profile.groups_together(rows, "g").distinct(), 10, ["v", "w"], "g"))
+    assert text.count("Exchange") == 1
+
+
+def test_profile_of_small_and_large_practices(spark, scratch):
+    """Practices profiled apart, in one shuffle or spread out, give what one profile of all rows gives."""
+    practices = [None, "", "0042", "42", *["large"] * 40, *map(str, range(60))]
+    rows = [
+        {"npi": str(n % 30), "group_pac_id": g, "city": f"c{n % 13}", "state": None if n % 3 else "NY", "graduation_year": "1e3" if n % 2 else "x"}
+        for n, g in enumerate(practices * 2)]
+    rows += rows[:70]  # repeated rows count once
+    columns = [F.col(c) if c in rows[0] else F.lit(None).cast("string").alias(c) for c in ALL_COLUMNS]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in rows[0])).select(*columns).write.parquet(f"{scratch}/provider_records.parquet")
+    large = profile.large_groups(providers.records(spark, scratch), "group_pac_id")
+    assert "large" in large and "42" not in large
+    expected = profile.profile(providers.cleaned(spark, scratch), 10, [c for c in KEPT_COLUMNS if c != "group_pac_id"], ["group_pac_id"])
+    got = providers.profile_by_group_practice(spark, scratch)
+    assert got.columns == expected.columns
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_page_rank_round_shuffles_only_the_sender(spark):
     g = providers.graph_of(spark, data_dir("sf0.001"), GROUP_PRACTICE)
     edges, salts = pagerank.salted_edges(g, table="edges_of_plan_test")
