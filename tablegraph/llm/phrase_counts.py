op11_phrase_collocations: add up a task's phrases before they are cut into ranges

Symptom: with five times the text, phrase mining shuffled 6.5 times as much (a power of 1.16).
Evidence: the shuffle of phrases grew tenfold, from 47 to 499 MB. Each shard of 4 MB of text was cut on its own into all ranges, whose number grows with the text, so the pieces became more and smaller, and each repeated its words; 126,036 pieces for 0.51 GB.
Fix: a task first adds up the shards of a language, up to as many phrases as a range holds, and cuts the sum.
Effect: at 0.6 GB of input CPU 652 -> 673 s, shuffle 1.45 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 109 -> 113 MB; at 6 GB of input CPU 9780 -> 6878 s, shuffle 26.23 -> 18.70 GB, spill 0.00 -> 0.00 GB, read 18.73 -> 18.73 GB, longest task 96 -> 54 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 0.6 GB of input CPU 294 -> 339 s, shuffle 0.30 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -18,7 +18,7 @@ weighs as much as the phrase occurs.
 from __future__ import annotations
 
 import pickle
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -280,15 +280,33 @@ SHARD_NAMES = [c.split()[0] for c in SHARDS.split(", ")]
 # ---------------------------------------------------------------- 3. union by prefix range
 
 
-def cut_shards(batches: Iterator[pa.RecordBatch], cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each shard's phrases, cut into the ranges."""
+def cut_shards(batches: Iterator[pa.RecordBatch], cuts: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """The phrases of a task's shards, added up by language and cut into the ranges.
+
+    There are more ranges the more text there is.  Cut one by one, shards would end as ever smaller tables that
+    repeat their words.  So ``most`` phrases are gathered first; stored tables of all languages hold 16 times as many.
+    """
+
+    def pieces(lang: str) -> pa.RecordBatch:
+        whole = PhraseAutomaton.union(held.pop(lang))
+        paths, weights = whole.phrases(1)
+        codes = prefix_codes(paths, word_hashes(whole.words)).view(np.int64)
+        order = np.argsort(codes)
+        paths, weights = paths[order], weights[order]
+        at = [0, *np.searchsorted(codes[order], cuts).tolist(), len(paths)]
+        rows = [(k, table(whole.words, paths[a:b], weights[a:b])) for k, (a, b) in enumerate(zip(at, at[1:])) if a < b]
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(rows), pa.string()), pa.array([k for k, _ in rows], pa.int32()), pa.array([t for _, t in rows], pa.binary())], ["lang", "range", "counts"])
+
+    held: dict[str, list[bytes]] = defaultdict(list)
+    sizes: Counter[str] = Counter()
     for batch in batches:
-        for lang, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-            words, paths, weights = read_table(counts.as_py())
-            codes = prefix_codes(paths, word_hashes(words)).view(np.int64)
-            at = [0, *np.searchsorted(codes, cuts).tolist(), len(paths)]
-            rows = [(k, table(words, paths[a:b], weights[a:b])) for k, (a, b) in enumerate(zip(at, at[1:])) if a < b]
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows), pa.string()), pa.array([k for k, _ in rows], pa.int32()), pa.array([t for _, t in rows], pa.binary())], ["lang", "range", "counts"])
+        for lang, phrases, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            held[lang].append(counts.as_py())
+            sizes[lang] += phrases
+            if sizes[lang] >= most or sizes.total() >= 16 * most:
+                yield pieces(lang)
+                del sizes[lang]
+    yield from map(pieces, list(held))
 
 
 def unite(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -378,7 +396,7 @@ def collocations(docs: DataFrame, least: int = 30, most: int = 2000, inside: int
     cuts = shards.select(F.explode("sample").alias("code")).agg(F.percentile_approx("code", shares, 100_000)).first()[0] if shares else []
     cuts = np.unique(np.array(cuts or [], np.int64))
 
-    cut = shards.select("lang", "counts").mapInArrow(partial(cut_shards, cuts=cuts), "lang string, range int, counts binary")
+    cut = shards.select("lang", "phrases", "counts").mapInArrow(partial(cut_shards, cuts=cuts, most=limits.range_phrases), "lang string, range int, counts binary")
     united = cut.repartition("lang", "range").sortWithinPartitions("lang", "range").mapInArrow(partial(unite, least=least), "lang string, range int, counts binary")
     united = cut_lineage(united, "frequent_phrases")
     phrases = cut_lineage(united.mapInArrow(partial(list_phrases, cuts=cuts), PHRASES), "phrases")

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -105,6 +106,23 @@ def counted_phrases(rows, least, most, inside):
     return sorted(out)
 
 
+def test_shards_are_added_up_before_they_are_cut():
+    every = [b"a", b"b", b"c", b"d"]
+    paths = np.array([[0, -1, -1, -1], [1, -1, -1, -1], [2, 3, -1, -1], [3, 2, 1, 0]])
+    shards = pa.record_batch({
+        "lang": ["en", "de", "en"] * 20, "phrases": [4] * 60, "counts": [phrase_counts.table(every, paths, np.array([1, 2, 3, k])) for k in range(1, 61)]})
+    codes = np.sort(phrase_counts.prefix_codes(paths, phrase_counts.word_hashes(every)).view(np.int64))
+    for most, tables in ((1000, 2), (80, 3), (4, 60)):  # so many tables are cut, each into two ranges
+        cut = pa.Table.from_batches(phrase_counts.cut_shards(iter([shards]), codes[2:3], most)).to_pylist()
+        assert len(cut) == 2 * tables
+        total = Counter()
+        for row in cut:
+            words, found, weights = phrase_counts.read_table(row["counts"])
+            total.update({(row["lang"], row["range"], b" ".join(words[k] for k in p if k >= 0)): int(w) for p, w in zip(found, weights)})
+        assert {k[::2]: n for k, n in total.items()} == {
+            ("en", b"a"): 40, ("en", b"b"): 80, ("en", b"c d"): 120, ("en", b"d c b a"): 1220, ("de", b"a"): 20, ("de", b"b"): 40, ("de", b"c d"): 60, ("de", b"d c b a"): 610}
+
+
 @pytest.mark.parametrize("limits", [phrase_counts.Limits(), phrase_counts.Limits(3000, 1 << 10, 400, 3, 20)])
 def test_phrases_equal_a_plain_count(spark, limits):
     """With tiny limits there are many blocks and ranges, and the map of frequent pairs lets most through."""
