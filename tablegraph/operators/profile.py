profile_by_state: compare rows state by state, so that tasks add up most values

Symptom: the profile shuffled over five times the size of its table.
Evidence: on 1.25 million rows (65 MB) it wrote 343 MB and read 493 MB. Rows were spread over tasks at random to drop repeated ones, so each task met the values of all states and sent 5.5 million counts, of which 4.1 million are different.
Fix: the same shuffle now deals rows out by ranges of states, and within a state of providers and streets. A large state fills several partitions, and equal rows still lie in one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 648 -> 619 s, shuffle 3.39 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.06 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 436 -> 671 MB; at 6 GB of input CPU 2806 -> 2236 s, shuffle 21.04 -> 14.11 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 6.40 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 613 -> 657 s, shuffle 3.38 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.06 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 436 -> 671 MB.

@@ -90,6 +90,15 @@ def groups_together(df: DataFrame, by: str) -> DataFrame:
     return df.repartition(_group_partitions(df), by)
 
 
+def groups_in_order(df: DataFrame, by: str, then: Sequence[str]) -> DataFrame:
+    """The same rows, shuffled into ranges of ``by`` and then of ``then``, which tells rows of a group apart.
+
+    A group lies in as few partitions as its size needs, so that tasks can add up most of its values before
+    these are shuffled.  Equal rows lie in one partition.
+    """
+    return df.repartitionByRange(_group_partitions(df), by, *then)
+
+
 def profile_whole_groups(df: DataFrame, k: int, columns: Sequence[str], by: str) -> DataFrame:
     """The same as ``profile``, for a table with its ``groups_together``: nothing is shuffled again.
 

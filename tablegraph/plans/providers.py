@@ -177,7 +177,7 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profile_by(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    rows = cleaned(spark, data_dir)
+    rows = cleaned(spark, data_dir, lambda rows: profile.groups_in_order(rows, key, ["npi", "line1_street"]))
     cols = [c for c in KEPT_COLUMNS if c != key]
     return profile.profile(rows, TOP_VALUES, cols, by=[key])
 

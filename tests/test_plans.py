@@ -49,6 +49,21 @@ def test_profile_of_whole_groups_shuffles_nothing(spark):
     assert text.count("Exchange") == 1
 
 
+def test_groups_in_order_lie_in_few_partitions(spark):
+    rows = [("large", str(n)) for n in range(4000)] + [(g, str(n % 40)) for g in (None, "", "a", "z") for n in range(100)]
+    df = profile.groups_in_order(spark.createDataFrame(rows, "g string, v string").repartition(5), "g", ["v"])
+    placed = [(r.g, r.v, r.part) for r in df.withColumn("part", F.spark_partition_id()).collect()]
+    assert sorted((g or "-", v) for g, v, _ in placed) == sorted((g or "-", v) for g, v in rows)
+    assert len({(g, v) for g, v, _ in placed}) == len(set(placed))  # equal rows lie together
+    parts = {g: len({p for h, _, p in placed if h == g}) for g, _ in rows}
+    assert parts.pop("large") > 8 and max(parts.values()) <= 2
+
+
+def test_state_profile_compares_rows_by_state(spark):
+    text = plan_text(providers.profile_by_state(spark, data_dir("sf0.001")))
+    assert "Exchange rangepartitioning(state" in text and "Exchange hashpartitioning(npi" not in text
+
+
 def test_profile_of_small_and_large_practices(spark, scratch):
     """Practices profiled apart, in one shuffle or spread out, give what one profile of all rows gives."""
     practices = [None, "", "0042", "42", *["large"] * 40, *map(str, range(60))]
